@@ -39,6 +39,13 @@ def truncated_millis(number: Column) -> Column:
     return F.when(in_range, number.cast("bigint"))
 
 
+def truncated_long(number: Column) -> Column:
+    """A number truncated toward zero to a BIGINT; NULL for NaN, infinities and values a
+    BIGINT cannot hold."""
+    fits = (number > F.lit(-9.2e18)) & (number < F.lit(9.2e18))
+    return F.when(fits, number.cast("bigint"))
+
+
 def is_json_object_text(text: Column) -> Column:
     """Whether parsable JSON text is an object rather than an array or a scalar."""
     return text.rlike(r"^\s*\{")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json_values import as_number, as_text, field, is_json_object_text, truncated_millis
+from ..functions.json_values import as_number, as_text, field, is_json_object_text, truncated_long
 from ..functions.timefmt import epoch_ms
 
 OK = "ok"
@@ -105,7 +105,7 @@ def typed_features(features: DataFrame) -> DataFrame:
         as_text(F.col("v_id")).alias("id"),
         as_number(F.col("v_magnitude")).alias("magnitude"),
         as_text(F.col("v_place")).alias("place"),
-        truncated_millis(as_number(F.col("v_time"))).alias("time"),
+        truncated_long(as_number(F.col("v_time"))).alias("time"),
         as_number(F.col("v_longitude")).alias("longitude"),
         as_number(F.col("v_latitude")).alias("latitude"),
         as_number(F.col("v_depth")).alias("depth"),
