@@ -28,12 +28,6 @@ REJECT_REASONS = (
 TYPED_FIELDS = MESSAGE_FIELDS + ["event_time"]
 
 
-def _decoded(value: Column) -> tuple[Column, Column]:
-    """UTF-8 text of the message (null when not valid UTF-8) and its parsed VARIANT."""
-    text = F.try_validate_utf8(value.cast("string"))
-    return text, F.try_parse_json(text)
-
-
 def judge_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``reject_reason`` and the typed fields id, magnitude, place, time, longitude,
     latitude, depth and event_time to every row of ``messages``.
@@ -41,9 +35,15 @@ def judge_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     Typed fields are null on rejected rows. Numbers may be JSON numbers or numeric
     strings (NaN included); time is truncated to whole milliseconds and must fall in
     years 1 to 9999. Ids and places keep their text exactly; a null place stays null.
+
+    The text is parsed once per row, inside a generator (``inline`` of a one-element
+    array), and the reason is produced by a second one: filters are not pushed below a
+    generator, so a later ``reject_reason IS NULL`` filter reads a column instead of
+    copying the parse and every check into itself.
     """
-    text, doc = _decoded(F.col(value_col))
-    df = messages.withColumn("_text", text).withColumn("_doc", doc)
+    text = F.try_validate_utf8(F.col(value_col).cast("string"))
+    parsed = F.array(F.struct(text.alias("_text"), F.try_parse_json(text).alias("_doc")))
+    df = messages.select("*", F.inline(parsed))
     v = {k: field(F.col("_doc"), f"$.{k}") for k in MESSAGE_FIELDS}
     df = df.select(
         "*",
@@ -70,12 +70,12 @@ def judge_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
         )
         .when(code_points(F.col("_place")) > MAX_PLACE_CHARS, F.lit(PLACE_TOO_LONG))
     )
-    df = df.withColumn("reject_reason", reason)
+    # The reason also comes out of a generator, so filters on it read a plain column.
+    df = df.select("*", F.inline(F.array(F.struct(reason.alias("reject_reason")))))
     ok = F.col("reject_reason").isNull()
     typed = [F.when(ok, F.col(f"_{k}")).alias(k) for k in MESSAGE_FIELDS]
     event_time = F.when(ok, F.timestamp_millis(F.col("_time"))).alias("event_time")
-    keep = [c for c in messages.columns]
-    return df.select(*keep, "reject_reason", *typed, event_time)
+    return df.select(*messages.columns, "reject_reason", *typed, event_time)
 
 
 def accepted(judged: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ replaces what it wrote before instead of adding a second copy, and checks for
 
 - archive: slices partitioned by ``fetch_date``; a snapshot name is stored once.
 - message log: ``value``, ``arrival_ms``.
-- lake: the nine typed columns, partitioned by ``event_date``; duplicates kept.
+- lake: the nine typed columns, partitioned by event month; duplicates kept.
 - quarantine: rejected messages with their raw value and reason.
 - staging: the seven serving columns, replaced by each load (not sliced).
-- events: the serving table, partitioned by ``event_date``; one row per id.
+- events: the serving table, partitioned by event month; one row per id.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -40,12 +40,19 @@ def _stored(schema: StructType, date_col: str | None) -> StructType:
 
 @dataclass(frozen=True)
 class Store:
-    """One sliced Parquet store: its logical schema and optional date partition."""
+    """One sliced Parquet store: its logical schema and optional date partition.
+
+    ``date_col`` is a partition column derived from timestamp column ``date_of``, by day
+    or by month. Rows are rebalanced on it before writing (a few files per partition,
+    with skewed partitions split by adaptive execution) and sorted by ``date_of`` inside
+    files, so time filters skip row groups.
+    """
 
     path: str
     schema: StructType
     date_col: str | None = None
     date_of: str | None = None
+    monthly: bool = False
 
     @property
     def stored_schema(self) -> StructType:
@@ -62,15 +69,22 @@ class Store:
         df = read_parquet_or_empty(spark, self.path, self.stored_schema)
         return df.where(F.col(BATCH) == F.lit(tag)).select(*self.schema.fieldNames())
 
+    def partition_value(self) -> Column:
+        day = F.to_date(F.col(self.date_of))
+        return F.trunc(day, "month") if self.monthly else day
+
     def write_slice(self, rows: DataFrame, tag: str) -> int:
         """Replace slice ``tag`` with ``rows``; returns the number of rows written."""
         cols = [F.col(c) for c in self.schema.fieldNames() if c != self.date_col]
-        partition_by = None
-        if self.date_col:
-            cols.append(F.to_date(F.col(self.date_of)).alias(self.date_col))
-            partition_by = [self.date_col]
         target = os.path.join(self.path, f"{BATCH}={tag}")
-        return write_counted(rows.select(*cols), target, "overwrite", partition_by)
+        if not self.date_col:
+            return write_counted(rows.select(*cols), target, "overwrite")
+        laid_out = (
+            rows.select(*cols, self.partition_value().alias(self.date_col))
+            .hint("rebalance", self.date_col)
+            .sortWithinPartitions(self.date_col, self.date_of)
+        )
+        return write_counted(laid_out, target, "overwrite", [self.date_col])
 
 
 @dataclass(frozen=True)
@@ -89,7 +103,7 @@ class Stores:
 
     @property
     def lake(self) -> Store:
-        return Store(os.path.join(self.root, "lake"), schemas.LAKE, "event_date", "event_time")
+        return Store(os.path.join(self.root, "lake"), schemas.LAKE, "event_month", "event_time", monthly=True)
 
     @property
     def quarantine(self) -> Store:
@@ -97,7 +111,7 @@ class Stores:
 
     @property
     def events(self) -> Store:
-        return Store(os.path.join(self.root, "events"), schemas.EVENTS, "event_date", "event_time")
+        return Store(os.path.join(self.root, "events"), schemas.EVENTS, "event_month", "event_time", monthly=True)
 
     @property
     def staging(self) -> str:
