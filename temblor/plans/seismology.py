@@ -83,39 +83,36 @@ def _window_pairs(points: DataFrame, classes: list[tuple[int, float, float]]) ->
     largest radius, so i probes its own and the next bucket and the 27 cubes around it.
     Each j is indexed under every class at or above its own.
     """
-    index_parts, probe_parts = [], []
-    for c, km, ms in classes:
-        cell = grid_cell(F.col("lat"), F.col("lon"), km)
-        tb = F.floor(F.col("t") / F.lit(ms)).cast("bigint")
-        index_parts.append(
-            points.where(F.col("cls") <= c).select(
-                F.col("id").alias("j"), F.col("m").alias("m_j"), F.col("t").alias("t_j"),
-                F.col("lat").alias("lat_j"), F.col("lon").alias("lon_j"),
-                F.lit(c).alias("k_c"), tb.alias("k_t"), cell[0].alias("k_x"), cell[1].alias("k_y"), cell[2].alias("k_z"),
-            )
+    lowest, highest = classes[0][0], classes[-1][0]
+    cube_km = F.array(*[F.lit(km) for _, km, _ in classes])
+    bucket_ms = F.array(*[F.lit(ms) for _, _, ms in classes])
+
+    def keyed(df: DataFrame, cls: Column) -> DataFrame:
+        slot = cls - F.lit(lowest)
+        cell = grid_cell(F.col("lat"), F.col("lon"), cube_km[slot])
+        return df.select(
+            "*",
+            cls.alias("k_c"),
+            F.floor(F.col("t") / bucket_ms[slot]).cast("bigint").alias("k_t"),
+            cell[0].alias("k_x"), cell[1].alias("k_y"), cell[2].alias("k_z"),
         )
-        probe_parts.append(
-            points.where(F.col("cls") == c).select(
-                "id", "m", "t", "lat", "lon", "order_key", F.lit(c).alias("p_c"), tb.alias("p_t"),
-                cell[0].alias("p_x"), cell[1].alias("p_y"), cell[2].alias("p_z"),
-            )
-        )
-    index = index_parts[0]
-    for part in index_parts[1:]:
-        index = index.unionByName(part)
-    probes = probe_parts[0]
-    for part in probe_parts[1:]:
-        probes = probes.unionByName(part)
+
+    index = keyed(
+        points.withColumn("_c", F.explode(F.sequence(F.col("cls"), F.lit(highest)))), F.col("_c")
+    ).select(
+        F.col("id").alias("j"), F.col("m").alias("m_j"), F.col("t").alias("t_j"),
+        F.col("lat").alias("lat_j"), F.col("lon").alias("lon_j"), "k_c", "k_t", "k_x", "k_y", "k_z",
+    )
     offsets = F.array(*[
         F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"), F.lit(dt).alias("dt"))
         for dx, dy, dz in OFFSETS_3D for dt in (0, 1)
     ])
-    probes = probes.withColumn("o", F.explode(offsets)).select(
+    probes = keyed(points, F.col("cls")).withColumn("o", F.explode(offsets)).select(
         F.col("id").alias("i"), F.col("m").alias("m_i"), F.col("t").alias("t_i"),
         F.col("lat").alias("lat_i"), F.col("lon").alias("lon_i"), F.col("order_key").alias("order_i"),
-        F.col("p_c").alias("k_c"), (F.col("p_t") + F.col("o.dt")).alias("k_t"),
-        (F.col("p_x") + F.col("o.dx")).alias("k_x"), (F.col("p_y") + F.col("o.dy")).alias("k_y"),
-        (F.col("p_z") + F.col("o.dz")).alias("k_z"),
+        "k_c", (F.col("k_t") + F.col("o.dt")).alias("k_t"),
+        (F.col("k_x") + F.col("o.dx")).alias("k_x"), (F.col("k_y") + F.col("o.dy")).alias("k_y"),
+        (F.col("k_z") + F.col("o.dz")).alias("k_z"),
     )
     pairs = probes.join(index, ["k_c", "k_t", "k_x", "k_y", "k_z"])
     dt = F.col("t_j") - F.col("t_i")
