@@ -26,8 +26,7 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     outcome: http_error (status not 200), not_json (not a complete JSON object),
     no_features (no ``features`` array), else ok.
     """
-    doc = F.try_parse_json("body")
-    parsed = snapshots.withColumn("_doc", F.when(F.col("http_status") == 200, doc))
+    parsed = snapshots.withColumn("_doc", F.try_parse_json("body"))
     is_object = F.col("_doc").isNotNull() & is_json_object_text(F.col("body"))
     features = F.try_variant_get(F.col("_doc"), "$.features", "array<variant>")
     outcome = (

@@ -50,7 +50,7 @@ def test_outcomes_and_counts(spark):
     rows = snap.parse_snapshots(snapshots(spark, bodies)).orderBy("fetch_id").collect()
     assert [r["outcome"] for r in rows] == ["ok", "http_error", "not_json", "no_features", "ok", "http_error", "not_json"]
     assert [r["feature_count"] for r in rows] == [4, None, None, None, 0, None, None]
-    assert [r["declared_count"] for r in rows] == [2, None, None, 3, 0, None, None]
+    assert [r["declared_count"] for r in rows] == [2, None, None, 3, 0, 2, None]
 
 
 def test_typed_features(spark):
