@@ -350,3 +350,142 @@ SELECT region, n, mean_magnitude, log10(exp(1)) / (mean_magnitude - (1.0 - 0.01
        log10(exp(1)) / (mean_magnitude - (1.0 - 0.01 / 2)) / sqrt(n) AS b_error
 FROM per_region WHERE n >= 50
 """
+
+
+_FIRST_ACCEPTED = f"""
+judged_log AS ({JUDGED_LOG_SQL}),
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrival_ms, message_id, magnitude NULLS LAST,
+         place NULLS LAST, time NULLS LAST, longitude NULLS LAST, latitude NULLS LAST, depth NULLS LAST) AS rn
+  FROM judged_log WHERE reject_reason IS NULL)
+"""
+
+STREAM_DEDUP_EVENTS_SQL = f"""
+WITH {_FIRST_ACCEPTED}
+SELECT {_LAKE_COLS} FROM firsts WHERE rn = 1
+"""
+
+STREAM_HOURLY_EVENT_COUNTS_SQL = f"""
+WITH {_FIRST_ACCEPTED}
+SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS events,
+       CASE WHEN bool_or(isnan(magnitude)) THEN 'NaN'::DOUBLE ELSE max(magnitude) END AS max_magnitude
+FROM firsts WHERE rn = 1 GROUP BY 1
+"""
+
+STREAM_ARRIVAL_WINDOWS_SQL = f"""
+WITH judged_log AS ({JUDGED_LOG_SQL})
+SELECT make_timestamp((arrival_ms - arrival_ms % 900000) * 1000) AS window_start, count(*) AS messages,
+       count(*) FILTER (WHERE reject_reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected,
+       count(DISTINCT id) FILTER (WHERE reject_reason IS NULL) AS events
+FROM judged_log GROUP BY 1
+"""
+
+STREAM_STRONG_ALERTS_SQL = f"""
+WITH judged_log AS ({JUDGED_LOG_SQL}),
+strong AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrival_ms, magnitude DESC, message_id, place NULLS LAST,
+         time NULLS LAST, longitude NULLS LAST, latitude NULLS LAST, depth NULLS LAST) AS rn
+  FROM judged_log
+  WHERE reject_reason IS NULL AND (magnitude >= 4.0 OR isnan(magnitude))
+    AND NOT EXISTS (SELECT 1 FROM quake_events e WHERE e.id = judged_log.id))
+SELECT id, magnitude, place, event_time, arrival_ms AS alert_arrival_ms FROM strong WHERE rn = 1
+"""
+
+_STAGED_FULL_LAKE = f"""
+judged_log AS ({JUDGED_LOG_SQL}),
+full_lake AS (
+  SELECT {_LAKE_COLS} FROM quake_lake
+  UNION ALL SELECT {_LAKE_COLS} FROM judged_log WHERE reject_reason IS NULL),
+staged AS (
+  SELECT id, magnitude, place, event_time, longitude, latitude, depth FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrival_ms ASC NULLS FIRST, magnitude ASC NULLS LAST,
+           place ASC NULLS LAST, time ASC NULLS LAST, longitude ASC NULLS LAST, latitude ASC NULLS LAST,
+           depth ASC NULLS LAST) AS rn
+    FROM full_lake WHERE length(id) <= 50 AND (place IS NULL OR length(place) <= 255))
+  WHERE rn = 1)
+"""
+
+# The events table after a full load, without created_at (the time of the inserting run).
+LOADED_EVENTS_SQL = f"""
+WITH {_STAGED_FULL_LAKE}
+SELECT id, magnitude, place, event_time, longitude, latitude, depth FROM quake_events
+UNION ALL
+SELECT * FROM staged s WHERE NOT EXISTS (SELECT 1 FROM quake_events e WHERE e.id = s.id)
+"""
+
+STREAM_RUNNING_STATS_SQL = f"""
+WITH loaded AS ({LOADED_EVENTS_SQL})
+SELECT count(*) AS total_earthquakes,
+       CASE WHEN bool_or(isnan(magnitude)) THEN 'NaN'::DOUBLE
+            ELSE try_cast(printf('%.15g', avg(magnitude)) AS DECIMAL(38,2))::DOUBLE END AS avg_magnitude,
+       CASE WHEN bool_or(isnan(magnitude)) THEN 'NaN'::DOUBLE ELSE max(magnitude) END AS max_magnitude,
+       min(magnitude) AS min_magnitude, max(event_time) AS latest_event
+FROM loaded
+"""
+
+
+def lake_rebuild_events_sql(as_of: str) -> str:
+    """The events table rebuilt from the full lake, stamped with ``as_of`` (a timestamp literal)."""
+    return f"""
+WITH {_STAGED_FULL_LAKE}
+SELECT *, TIMESTAMP '{as_of}' AS created_at FROM staged
+"""
+
+
+def staging_merge_events_sql(as_of: str) -> str:
+    """The events table after merging the staged lake, new rows stamped with ``as_of``."""
+    return f"""
+WITH staged AS (
+  SELECT id, magnitude, place, event_time, longitude, latitude, depth FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrival_ms ASC NULLS FIRST, magnitude ASC NULLS LAST,
+           place ASC NULLS LAST, time ASC NULLS LAST, longitude ASC NULLS LAST, latitude ASC NULLS LAST,
+           depth ASC NULLS LAST) AS rn
+    FROM quake_lake WHERE length(id) <= 50 AND (place IS NULL OR length(place) <= 255))
+  WHERE rn = 1)
+SELECT id, magnitude, place, event_time, longitude, latitude, depth, created_at FROM quake_events
+UNION ALL
+SELECT *, TIMESTAMP '{as_of}' FROM staged s WHERE NOT EXISTS (SELECT 1 FROM quake_events e WHERE e.id = s.id)
+"""
+
+
+def archive_replay_backfill_sql(as_of: str) -> str:
+    """The events table rebuilt from the archived snapshots alone, stamped with ``as_of``."""
+    return f"""
+WITH {_FEATURES},
+accepted_features AS (
+  SELECT * FROM flat
+  WHERE id IS NOT NULL AND length(id) <= 50 AND magnitude IS NOT NULL
+    AND time > -62135596800001 AND time < 253402300800000
+    AND longitude IS NOT NULL AND latitude IS NOT NULL AND depth IS NOT NULL
+    AND (place IS NULL OR length(place) <= 255)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, position, magnitude NULLS LAST,
+         place NULLS LAST, time NULLS LAST, longitude NULLS LAST, latitude NULLS LAST, depth NULLS LAST) AS rn
+  FROM accepted_features)
+SELECT id, magnitude, place, make_timestamp(time * 1000) AS event_time, longitude, latitude, depth,
+       TIMESTAMP '{as_of}' AS created_at
+FROM ranked WHERE rn = 1
+"""
+
+
+# Exact figures behind the approximate queries (tests check the estimates against them).
+EXACT_DISTINCT_IDS_DAILY_SQL = f"""
+WITH {_DELIVERED}
+SELECT CAST(make_timestamp(arrival_ms * 1000) AS DATE) AS arrival_date, count(DISTINCT id) AS distinct_ids
+FROM delivered WHERE arrival_ms IS NOT NULL GROUP BY 1
+"""
+
+FIRST_DELIVERY_LAGS_SQL = f"""
+WITH {_DELIVERED},
+firsts AS (
+  SELECT id, arrival_ms, event_time, row_number() OVER (PARTITION BY id ORDER BY arrival_ms, event_time) AS rn
+  FROM delivered WHERE arrival_ms IS NOT NULL)
+SELECT CAST(make_timestamp(arrival_ms * 1000) AS DATE) AS arrival_date,
+       (arrival_ms - epoch_ms(event_time)) / 1000.0 AS lag_s
+FROM firsts WHERE rn = 1
+"""
+
+REGION_MAGNITUDES_SQL = f"""
+SELECT {_REGION} AS region, magnitude FROM quake_events WHERE magnitude IS NOT NULL AND NOT isnan(magnitude)
+"""
