@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 from ..config import shared_root
 
 
+# Up to this many rows, a top-k result is ranked in one task after the distributed top-k.
+TOP_K_IN_ONE_TASK = 100_000
+
+
 def top_ranked(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows under ``order`` (a total order), with rank 1..n."""
+    if n > TOP_K_IN_ONE_TASK:
+        return globally_ranked(df, order, rank_col).where(F.col(rank_col) <= n)
     top = df.orderBy(*order).limit(n)
     # At most n rows reach this window, so one partition is fine.
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))

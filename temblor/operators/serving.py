@@ -40,18 +40,26 @@ def stage(lake_rows: DataFrame) -> DataFrame:
     return survivors.select(*STAGING_COLUMNS)
 
 
+def absent_from(batch: DataFrame, ids: DataFrame, batch_limit: int | None = None, key: str = "id") -> DataFrame:
+    """Rows of ``batch`` whose ``key`` is not among ``ids`` (a one-column frame).
+
+    When ``batch`` is proven small (a count under ``batch_limit``), the large id set is
+    only semi-joined with the broadcast batch keys, so it is scanned but never
+    shuffled; the few matches are then broadcast into the anti join. Otherwise both
+    sides shuffle on the key.
+    """
+    ids = ids.select(F.col(ids.columns[0]).alias(key))
+    if batch_limit is not None and small_enough_to_broadcast(batch, batch_limit):
+        present = ids.join(F.broadcast(batch.select(key).distinct()), key, "left_semi")
+        return batch.join(F.broadcast(present.distinct()), key, "left_anti")
+    return batch.join(ids, key, "left_anti")
+
+
 def new_events(staging: DataFrame, target: DataFrame, as_of: Column, batch_limit: int | None = None) -> DataFrame:
     """Staged rows whose id the target lacks, stamped ``created_at = as_of``.
 
-    Staging must hold one row per id. For a small staging batch (proven by a count under
-    ``batch_limit``), the target is semi-joined with the broadcast batch ids first, so the
-    large target is never shuffled; otherwise both sides shuffle on id.
+    Staging must hold one row per id; ``batch_limit`` enables the broadcast path of
+    :func:`absent_from` for small batches.
     """
-    target_ids = target.select("id")
-    if batch_limit is not None and small_enough_to_broadcast(staging, batch_limit):
-        batch_ids = F.broadcast(staging.select("id"))
-        present = target_ids.join(batch_ids, "id", "left_semi")
-        fresh = staging.join(F.broadcast(present), "id", "left_anti")
-    else:
-        fresh = staging.join(target_ids, "id", "left_anti")
+    fresh = absent_from(staging, target.select("id"), batch_limit)
     return fresh.select(*STAGING_COLUMNS, as_of.alias("created_at")).select(*EVENT_COLUMNS)

@@ -155,7 +155,11 @@ def archive_log_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids listed in archived snapshots that never reached the lake or the message log,
     with when they were first seen and in how many snapshots."""
     archived = feature_flatten(spark, base_dir).where(F.col("id").isNotNull())
-    delivered = tables.lake(spark, base_dir).select("id").unionByName(accepted_log(spark, base_dir).select("id"))
+    # Distinct first: the partial aggregate collapses a hot id before the shuffle, so the
+    # anti join's build side holds each id once.
+    delivered = (
+        tables.lake(spark, base_dir).select("id").unionByName(accepted_log(spark, base_dir).select("id")).distinct()
+    )
     missing = archived.join(delivered, "id", "left_anti")
     return missing.groupBy("id").agg(
         F.min("fetched_at").alias("first_seen"), F.count_distinct("fetch_id").alias("snapshots")

@@ -75,8 +75,9 @@ def lake_repartition_by_date(spark: SparkSession, base_dir: str, out_dir: str |
     lake = tables.lake(spark, base_dir)
     read = lake.count()
     rows = lake.withColumn("event_date", F.to_date("event_time"))
-    # Cluster each date's rows into few files instead of one file per date per task.
-    written = write_counted(rows.repartition("event_date"), out_dir, "errorifexists", ["event_date"])
+    # Few files per date; adaptive execution splits a date holding a large share of rows.
+    laid_out = rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", "event_time")
+    written = write_counted(laid_out, out_dir, "errorifexists", ["event_date"])
     if written != read:
         raise RuntimeError(f"repartitioned lake has {written} rows, input {read}")
     schema = tables.lake(spark, base_dir).schema.add("event_date", "date")

@@ -11,6 +11,7 @@ from ..config import configure, run_dir, table_path
 from ..operators import messages as msg
 from ..operators import snapshots as snap
 from ..operators.listings import summary
+from ..operators.serving import absent_from
 from ..operators.survivors import ORDER_TAIL, ascending_nulls_last, first_per_key
 from ..sources import tables
 from ..sources.stores import SEED, Store, Stores, setup
@@ -18,6 +19,8 @@ from .load import batch_tag, consume_log, merge_waiting
 from .runner import drain, read_stream
 
 WINDOW_MINUTES = 15
+# A batch under this many rows is checked against large id sets through a broadcast.
+BATCH_ROWS = 1_000_000
 
 
 class StopAfterLakeWrite(RuntimeError):
@@ -144,7 +147,7 @@ def _first_accepted(stores_root: str, spark: SparkSession, base_dir: str, max_fi
         accepted = msg.accepted(msg.judge_messages(batch)).select("message_id", *schemas.LAKE_COLUMNS)
         firsts = first_per_key(accepted, ["id"], order)
         seen = first_rows.read(spark, exclude_tag=tag).select("id")
-        first_rows.write_slice(firsts.join(seen, "id", "left_anti"), tag)
+        first_rows.write_slice(absent_from(firsts, seen, BATCH_ROWS), tag)
 
     stream = read_stream(spark, _log_path(base_dir), schemas.MESSAGES, max_files)
     drain(stream, handle, f"{stores_root}/checkpoints/{name}", name)
@@ -226,9 +229,8 @@ def stream_strong_alerts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag("alerts", batch_id)
         strong = msg.accepted(msg.judge_messages(batch)).where(F.col("magnitude") >= F.lit(threshold))
-        fresh = strong.join(known_ids, "id", "left_anti").join(
-            alerts.read(spark, exclude_tag=tag).select("id"), "id", "left_anti"
-        )
+        fresh = absent_from(strong, known_ids, BATCH_ROWS)
+        fresh = absent_from(fresh, alerts.read(spark, exclude_tag=tag).select("id"), BATCH_ROWS)
         first = first_per_key(fresh, ["id"], order)
         alerts.write_slice(
             first.select("id", "magnitude", "place", "event_time", F.col("arrival_ms").alias("alert_arrival_ms")), tag

@@ -97,3 +97,13 @@ def test_export_wire_format(spark, scratch):
     assert {k for k, _ in got} == {"latest", "recent", "stats", "strong"}
     lines = spark.read.text(f"{scratch}/export/latest").count()
     assert lines == 3
+
+
+def test_large_top_k_uses_distributed_rank(spark, scratch, monkeypatch):
+    from temblor.operators import ranking
+
+    monkeypatch.setattr(ranking, "TOP_K_IN_ONE_TASK", 10)
+    rows = [event(f"e{i:03d}", 1.0, minutes=i) for i in range(50)]
+    base = write_tables(spark, scratch, quake_events=rows)
+    got = ids(serving.latest_events(spark, base, n=30))
+    assert got == [f"e{i:03d}" for i in range(49, 19, -1)]
