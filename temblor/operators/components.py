@@ -31,16 +31,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
             "v"
         ).agg(F.min("ul").alias("nl"))
         spread = labels.join(neighbour_min, labels["id"] == neighbour_min["v"], "left").select(
-            "id", F.least("label", F.coalesce("nl", "label")).alias("label")
+            "id", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label")
         )
         parent = spread.select(F.col("id").alias("p"), F.col("label").alias("pl"))
         jumped = spread.join(parent, spread["label"] == parent["p"], "left").select(
-            "id", F.least("label", F.coalesce("pl", "label")).alias("label")
+            "id", "old", F.least("label", F.coalesce("pl", "label")).alias("label")
         ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("id", "label")
+        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")

@@ -63,7 +63,9 @@ def pairs_within(
     if time_col:
         width_us = int(max_seconds * 1_000_000)
         keyed = keyed.withColumn("tb", F.floor(F.unix_micros("_t") / F.lit(width_us)).cast("bigint"))
-        time_offsets = (-1, 0, 1)
+        # Probing the next bucket only finds each cross-bucket pair once, from its earlier
+        # point; pairs inside one bucket are found from both sides and kept once by id.
+        time_offsets = (0, 1)
     else:
         keyed = keyed.withColumn("tb", F.lit(0).cast("bigint"))
     home = keyed.select(*[F.col(c).alias(f"b_{c}") for c in keyed.columns])
@@ -73,17 +75,27 @@ def pairs_within(
         (F.col("cy") + F.col("o.dy")).alias("ky"),
         (F.col("cz") + F.col("o.dz")).alias("kz"),
         (F.col("tb") + F.col("o.dt")).alias("kt"),
+        F.col("o.dt").alias("dt"),
     )
     joined = probes.join(
         home,
         (F.col("kx") == F.col("b_cx")) & (F.col("ky") == F.col("b_cy")) & (F.col("kz") == F.col("b_cz"))
-        & (F.col("kt") == F.col("b_tb")) & (F.col("a_id") < F.col("b_id")),
+        & (F.col("kt") == F.col("b_tb")) & ((F.col("dt") == 1) | (F.col("a_id") < F.col("b_id"))),
     )
     dist = great_circle_km(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon"))
     out = joined.withColumn("dist_km", dist).where(F.col("dist_km") <= max_km)
     if time_col:
         gap_us = F.abs(F.unix_micros("a__t") - F.unix_micros("b__t"))
         out = out.where(gap_us <= int(max_seconds * 1_000_000))
+    swap = F.col("a_id") > F.col("b_id")
+
+    def side(first: str, second: str, name: str) -> Column:
+        return F.when(swap, F.col(f"{second}_{name}")).otherwise(F.col(f"{first}_{name}"))
+
     return out.select(
-        "a_id", "b_id", "dist_km", *[f"a_{c}" for c in payload], *[f"b_{c}" for c in payload]
+        side("a", "b", "id").alias("a_id"),
+        side("b", "a", "id").alias("b_id"),
+        "dist_km",
+        *[side("a", "b", c).alias(f"a_{c}") for c in payload],
+        *[side("b", "a", c).alias(f"b_{c}") for c in payload],
     )
