@@ -32,6 +32,8 @@ FROM quake_lake
 WHERE id IS NULL OR length(id) > 50 OR length(place) > 255
 """
 
+LAKE_SCAN_SQL = "SELECT * FROM quake_lake"
+
 LAKE_TO_STAGING_SQL = """
 SELECT id, magnitude, place, event_time, longitude, latitude, depth
 FROM (
@@ -53,6 +55,11 @@ def lake_to_staging(spark: SparkSession, base_dir: str, staging_path: str | None
     return read_staging(spark, staging_path)
 
 
+def lake_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole lake, duplicates included."""
+    return tables.lake(spark, base_dir)
+
+
 def lake_constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lake rows (duplicates kept) that break the serving table's limits, with why."""
     lake = tables.lake(spark, base_dir).withColumn("reason", limit_violation(F.col("id"), F.col("place")))

@@ -69,6 +69,17 @@ def staging_merge_events(
     return stores.events.read(spark)
 
 
+def staging_truncate(
+    spark: SparkSession, base_dir: str, as_of: str | datetime | None = None, stores_root: str | None = None
+) -> DataFrame:
+    """Stage the lake, merge it, and return staging afterwards: emptied, schema kept."""
+    configure(spark)
+    stores = _seeded(spark, base_dir, stores_root, "staging_truncate", with_lake=False)
+    replace_staging(stage(tables.lake(spark, base_dir)), stores.staging)
+    merge_staging(spark, stores, as_of_column(as_of), f"merge-{uuid.uuid4().hex[:8]}")
+    return read_staging(spark, stores.staging)
+
+
 def load_run(
     spark: SparkSession, base_dir: str, as_of: str | datetime | None = None, stores_root: str | None = None
 ) -> DataFrame:

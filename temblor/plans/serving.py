@@ -39,6 +39,10 @@ SELECT count(*) AS total_earthquakes,
 FROM quake_events
 """
 
+FILTER_MAGNITUDE_SQL = "SELECT * FROM quake_events WHERE magnitude >= 4.0 OR isnan(magnitude)"
+
+TABLE_SCAN_SQL = "SELECT * FROM quake_events"
+
 BATCH_PREVIEW_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY id NULLS LAST, magnitude NULLS LAST, place NULLS LAST,
        time NULLS LAST, longitude NULLS LAST, latitude NULLS LAST, depth NULLS LAST,
@@ -65,6 +69,16 @@ def strong_events(spark: SparkSession, base_dir: str, threshold: float = 4.0, n:
     return listings.strongest(tables.events(spark, base_dir), threshold, n).select(*EVENT_COLUMNS, "rank")
 
 
+def filter_magnitude(spark: SparkSession, base_dir: str, threshold: float = 4.0) -> DataFrame:
+    """Every event of magnitude ``threshold`` or more (NaN included, nulls out), unranked."""
+    return tables.events(spark, base_dir).where(F.col("magnitude") >= F.lit(threshold))
+
+
+def table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The events table as it stands, read fresh."""
+    return tables.events(spark, base_dir)
+
+
 def event_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """One summary row over the events table."""
     return listings.summary(tables.events(spark, base_dir))

@@ -151,3 +151,10 @@ def test_empty_log_still_merges_waiting_lake_rows(spark, scratch):
     base = write_tables(spark, f"{scratch}/in", quake_lake=lake_rows)
     out = load.load_run(spark, base, as_of=T0, stores_root=f"{scratch}/s")
     assert [r["id"] for r in out.collect()] == ["w1"]
+
+
+def test_staging_is_empty_after_merge_and_keeps_schema(spark, scratch, sf001):
+    from temblor.schemas import STAGING
+
+    out = load.staging_truncate(spark, sf001, as_of=T0, stores_root=f"{scratch}/s")
+    assert out.count() == 0 and out.schema == STAGING

@@ -19,6 +19,9 @@ CASES = {
     "daily_event_counts": (analytics.daily_event_counts, analytics.DAILY_EVENT_COUNTS_SQL),
     "strongest_per_day": (analytics.strongest_per_day, analytics.STRONGEST_PER_DAY_SQL),
     "magnitude_histogram": (analytics.magnitude_histogram, analytics.MAGNITUDE_HISTOGRAM_SQL),
+    "filter_magnitude": (serving.filter_magnitude, serving.FILTER_MAGNITUDE_SQL),
+    "table_scan": (serving.table_scan, serving.TABLE_SCAN_SQL),
+    "lake_scan": (lake.lake_scan, lake.LAKE_SCAN_SQL),
 }
 
 
