@@ -22,13 +22,23 @@ from .log import judged_log
 BROADCAST_BATCH_ROWS = 1_000_000
 
 
+def deployment(spark: SparkSession, base_dir: str, stores_root: str | None, job: str) -> Stores:
+    """Stores for a run over ``base_dir``: its lake and events tables are the read-only
+    history of the new stores, which then hold only what the run adds."""
+    return Stores(
+        stores_root or run_dir(spark, job),
+        lake_base=table_path(base_dir, tables.LAKE),
+        events_base=table_path(base_dir, tables.EVENTS),
+    )
+
+
 def events_table_setup(spark: SparkSession, base_dir: str, stores_root: str | None = None) -> DataFrame:
     """Create the lake location, staging and the keyed events table when absent, with
     ``quake_events`` as the deployment's existing events table. Setup runs twice to show
     that a second run changes nothing. Returns the events table after setup."""
     configure(spark)
-    stores = Stores(stores_root or run_dir(spark, "events_table_setup"))
-    setup(spark, stores, existing_events=tables.events(spark, base_dir))
+    stores = deployment(spark, base_dir, stores_root, "events_table_setup")
+    setup(spark, stores)
     again = setup(spark, stores)
     if any(again.values()):
         raise RuntimeError(f"second setup created {again}")
@@ -47,13 +57,10 @@ def merge_staging(spark: SparkSession, stores: Stores, as_of, tag: str) -> int:
 
 
 def _seeded(spark: SparkSession, base_dir: str, stores_root: str | None, job: str, with_lake: bool) -> Stores:
-    stores = Stores(stores_root or run_dir(spark, job))
-    setup(
-        spark,
-        stores,
-        existing_events=tables.events(spark, base_dir),
-        existing_lake=tables.lake(spark, base_dir) if with_lake else None,
-    )
+    stores = deployment(spark, base_dir, stores_root, job)
+    if not with_lake:
+        stores = Stores(stores.root, events_base=stores.events_base)
+    setup(spark, stores)
     return stores
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from .. import schemas
-from .storage import path_exists, read_parquet_or_empty, write_counted
+from .storage import path_exists, read_parquet, read_parquet_or_empty, write_counted
 
 BATCH = "batch"
 SEED = "seed"
@@ -53,17 +53,25 @@ class Store:
     date_col: str | None = None
     date_of: str | None = None
     monthly: bool = False
+    base: str | None = None
 
     @property
     def stored_schema(self) -> StructType:
         return _stored(self.schema, self.date_col)
 
     def read(self, spark: SparkSession, exclude_tag: str | None = None) -> DataFrame:
-        """All rows of the store (optionally without one writer's slice)."""
+        """All rows of the store: its base table (if any) and every slice, optionally
+        without one writer's slice."""
         df = read_parquet_or_empty(spark, self.path, self.stored_schema)
         if exclude_tag is not None:
             df = df.where(F.col(BATCH) != F.lit(exclude_tag))
-        return df.select(*self.schema.fieldNames())
+        df = df.select(*self.schema.fieldNames())
+        if self.base is not None:
+            df = read_parquet(spark, self.base, self.schema).unionByName(df)
+        return df
+
+    def exists(self, spark: SparkSession) -> bool:
+        return path_exists(spark, self.path) or (self.base is not None and path_exists(spark, self.base))
 
     def read_slice(self, spark: SparkSession, tag: str) -> DataFrame:
         df = read_parquet_or_empty(spark, self.path, self.stored_schema)
@@ -89,9 +97,16 @@ class Store:
 
 @dataclass(frozen=True)
 class Stores:
-    """Locations of one deployment's stores under ``root``."""
+    """Locations of one deployment's stores under ``root``.
+
+    ``lake_base`` and ``events_base`` name existing read-only tables (the lake's and
+    the events table's history so far). They are read as the bottom layer of those
+    stores and never copied or written; new rows go to slices under ``root``.
+    """
 
     root: str
+    lake_base: str | None = None
+    events_base: str | None = None
 
     @property
     def archive(self) -> Store:
@@ -103,7 +118,9 @@ class Stores:
 
     @property
     def lake(self) -> Store:
-        return Store(os.path.join(self.root, "lake"), schemas.LAKE, "event_month", "event_time", monthly=True)
+        return Store(
+            os.path.join(self.root, "lake"), schemas.LAKE, "event_month", "event_time", monthly=True, base=self.lake_base
+        )
 
     @property
     def quarantine(self) -> Store:
@@ -111,7 +128,10 @@ class Stores:
 
     @property
     def events(self) -> Store:
-        return Store(os.path.join(self.root, "events"), schemas.EVENTS, "event_month", "event_time", monthly=True)
+        return Store(
+            os.path.join(self.root, "events"), schemas.EVENTS, "event_month", "event_time", monthly=True,
+            base=self.events_base,
+        )
 
     @property
     def staging(self) -> str:
@@ -122,35 +142,23 @@ class Stores:
 
 
 def _ensure(spark: SparkSession, store: Store) -> bool:
-    if path_exists(spark, store.path):
+    if store.exists(spark):
         return False
     store.write_slice(spark.createDataFrame([], store.schema), SEED)
     return True
 
 
-def setup(
-    spark: SparkSession,
-    stores: Stores,
-    existing_events: DataFrame | None = None,
-    existing_lake: DataFrame | None = None,
-) -> dict[str, bool]:
+def setup(spark: SparkSession, stores: Stores) -> dict[str, bool]:
     """Create the lake, quarantine, staging and events stores when absent.
 
-    Stores that exist are not touched, so a second setup changes nothing. A store that
-    is absent starts from the given existing rows (a deployment moving its current
-    events table or lake in), else empty. Returns which stores were created.
+    A store exists when its folder or its base table does; existing stores are not
+    touched, so a second setup changes nothing. Returns which stores were created.
     """
-    created = {}
-    for name, store, rows in (
-        ("events", stores.events, existing_events),
-        ("lake", stores.lake, existing_lake),
-    ):
-        if path_exists(spark, store.path):
-            created[name] = False
-        else:
-            store.write_slice(rows if rows is not None else spark.createDataFrame([], store.schema), SEED)
-            created[name] = True
-    created["quarantine"] = _ensure(spark, stores.quarantine)
+    created = {
+        "events": _ensure(spark, stores.events),
+        "lake": _ensure(spark, stores.lake),
+        "quarantine": _ensure(spark, stores.quarantine),
+    }
     if path_exists(spark, stores.staging):
         created["staging"] = False
     else:

@@ -32,8 +32,12 @@ def _log_path(base_dir: str) -> str:
 
 
 def _seeded(spark: SparkSession, base_dir: str, stores_root: str | None, job: str) -> Stores:
-    stores = Stores(stores_root or run_dir(spark, job))
-    setup(spark, stores, existing_events=tables.events(spark, base_dir), existing_lake=tables.lake(spark, base_dir))
+    stores = Stores(
+        stores_root or run_dir(spark, job),
+        lake_base=table_path(base_dir, tables.LAKE),
+        events_base=table_path(base_dir, tables.EVENTS),
+    )
+    setup(spark, stores)
     return stores
 
 
