@@ -136,6 +136,26 @@ def approx_lag_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 100
     return daily.select("arrival_date", "events", F.col("q")[0].alias("p50_lag_s"), F.col("q")[1].alias("p95_lag_s"))
 
 
+def network_delivery_latency(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
+    """First-delivery lag per contributing network (the id's two-letter prefix) and UTC
+    arrival day: events, median and 95th percentile lag in seconds, and the share of
+    events first delivered more than an hour late. Spots a lagging contributor."""
+    first = first_deliveries(delivered_rows(spark, base_dir))
+    lag_s = (F.col("arrival_ms") - epoch_ms(F.col("event_time"))) / 1000.0
+    q = F.percentile_approx(lag_s, [0.5, 0.95], accuracy)
+    daily = first.groupBy(
+        F.lower(F.substring("id", 1, 2)).alias("network"), utc_date_of_ms(F.col("arrival_ms")).alias("arrival_date")
+    ).agg(
+        F.count(F.lit(1)).alias("events"),
+        q.alias("q"),
+        F.avg((lag_s > LATE_LAG_MS / 1000).cast("double")).alias("late_share"),
+    )
+    return daily.select(
+        "network", "arrival_date", "events",
+        F.col("q")[0].alias("p50_lag_s"), F.col("q")[1].alias("p95_lag_s"), "late_share",
+    )
+
+
 def late_events(spark: SparkSession, base_dir: str, lag_ms: int = LATE_LAG_MS) -> DataFrame:
     """Events first delivered more than ``lag_ms`` after their time, or dated after it."""
     first = first_deliveries(delivered_rows(spark, base_dir))

@@ -489,3 +489,13 @@ FROM firsts WHERE rn = 1
 REGION_MAGNITUDES_SQL = f"""
 SELECT {_REGION} AS region, magnitude FROM quake_events WHERE magnitude IS NOT NULL AND NOT isnan(magnitude)
 """
+
+NETWORK_FIRST_DELIVERY_LAGS_SQL = f"""
+WITH {_DELIVERED},
+firsts AS (
+  SELECT id, arrival_ms, event_time, row_number() OVER (PARTITION BY id ORDER BY arrival_ms, event_time) AS rn
+  FROM delivered WHERE arrival_ms IS NOT NULL)
+SELECT lower(substr(id, 1, 2)) AS network, CAST(make_timestamp(arrival_ms * 1000) AS DATE) AS arrival_date,
+       (arrival_ms - epoch_ms(event_time)) / 1000.0 AS lag_s
+FROM firsts WHERE rn = 1
+"""

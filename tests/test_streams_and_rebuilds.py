@@ -104,3 +104,19 @@ def test_magnitude_quantiles_rank_bounds(spark, data_root, scale):
         assert r["events"] == len(values)
         for name, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75), ("p99", 0.99)):
             assert not math.isnan(r[name]) and _rank_ok(values, r[name], q), (r["region"], name)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_network_latency_rank_bounds(spark, data_root, scale):
+    base = f"{data_root}/{scale}"
+    _, lags = duckdb_result(base, ref.NETWORK_FIRST_DELIVERY_LAGS_SQL)
+    groups = {}
+    for net, day, lag in lags:
+        groups.setdefault((net, day), []).append(float(lag))
+    rows = log.network_delivery_latency(spark, base).collect()
+    assert {(r["network"], r["arrival_date"]) for r in rows} == set(groups)
+    for r in rows:
+        values = sorted(groups[(r["network"], r["arrival_date"])])
+        assert r["events"] == len(values)
+        assert _rank_ok(values, r["p50_lag_s"], 0.5) and _rank_ok(values, r["p95_lag_s"], 0.95)
+        assert math.isclose(r["late_share"], sum(v > 3600 for v in values) / len(values))
