@@ -39,6 +39,15 @@ SELECT count(*) AS total_earthquakes,
 FROM quake_events
 """
 
+def recent_events_sql(as_of: str) -> str:
+    """Events of the 24 hours before ``as_of`` (a timestamp literal), newest first."""
+    return f"""
+SELECT *, CAST(row_number() OVER (ORDER BY event_time DESC, id) AS INT) AS rank
+FROM quake_events
+WHERE event_time >= TIMESTAMPTZ '{as_of}+00' - INTERVAL 24 HOURS
+"""
+
+
 FILTER_MAGNITUDE_SQL = "SELECT * FROM quake_events WHERE magnitude >= 4.0 OR isnan(magnitude)"
 
 TABLE_SCAN_SQL = "SELECT * FROM quake_events"

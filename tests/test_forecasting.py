@@ -56,3 +56,15 @@ def test_revision_model_held_out(spark, data_root):
     assert abs(sum(p) / len(p) - sum(y) / len(y)) < 0.03
     # No worse than always predicting the training base rate.
     assert log_loss(y, p) <= log_loss(y, [base] * len(y)) + 0.005
+
+
+def test_revision_scores_cover_new_log_events(spark, sf001):
+    from temblor.plans import log
+
+    scored = forecasting.magnitude_revision_model(spark, sf001)
+    new_ids = log.accepted_log(spark, sf001).select("id").distinct().join(
+        tables.lake(spark, sf001).select("id"), "id", "left_anti"
+    )
+    assert scored.count() == new_ids.count() == scored.select("id").distinct().count()
+    bad = scored.where(~F.col("revision_probability").between(0.0, 1.0) | F.col("revision_probability").isNull())
+    assert bad.count() == 0

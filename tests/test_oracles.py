@@ -33,3 +33,15 @@ def test_matches_duckdb(spark, data_root, name, scale):
     cols, expected = duckdb_result(base, sql)
     actual = spark_rows(job(spark, base), cols)
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_recent_events_with_pinned_time(spark, data_root, scale):
+    from datetime import datetime, timezone
+
+    base = f"{data_root}/{scale}"
+    cols, expected = duckdb_result(base, serving.recent_events_sql("2026-03-22 12:00:00"))
+    as_of = datetime(2026, 3, 22, 12, tzinfo=timezone.utc)
+    actual = spark_rows(serving.recent_events(spark, base, as_of=as_of), cols)
+    assert len(expected) > 0
+    assert_same_rows(actual, expected)
