@@ -17,11 +17,6 @@ def round_like_numeric(x: Column, places: int = 2) -> Column:
     return F.when(F.isnan(x), F.lit(float("nan"))).otherwise(decimal.cast("double"))
 
 
-def nan_aware_max(x: Column) -> Column:
-    """Largest value with NaN above every number (Spark's own ordering)."""
-    return F.max(x)
-
-
 def finite_or_nan(x: Column) -> Column:
     """Magnitudes that are neither null nor NaN."""
     return x.isNotNull() & ~F.isnan(x)

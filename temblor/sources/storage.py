@@ -34,20 +34,6 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) ->
     return spark.read.schema(schema).parquet(path)
 
 
-def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: list[str] | None = None) -> bool:
-    """Create an empty Parquet table at ``path`` if absent. Returns True when created.
-
-    An existing table is never rewritten, truncated or re-typed.
-    """
-    if path_exists(spark, path):
-        return False
-    writer = spark.createDataFrame([], schema).write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return True
-
-
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path a file stream source accepts: a directory as is, a single file as a glob
     matching only itself (the source requires a directory or a pattern)."""
