@@ -42,21 +42,20 @@ def shared_root(spark: SparkSession) -> str:
     """Shared folder for run outputs and checkpoints.
 
     Read from ``spark.checkpoint.dir``. Only a local session without that
-    setting gets a fresh temporary folder (which is then set as the checkpoint
-    directory); on a cluster a machine-local folder would be wrong, so an unset
+    setting gets a fresh temporary folder (which becomes the context's checkpoint
+    directory, so later calls find it again); on a cluster a machine-local folder would be wrong, so an unset
     setting is an error there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get().rsplit("/", 1)[0] if jdir.isDefined() else None
+    chosen = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not root and chosen.isDefined():
+        root = chosen.get().rsplit("/", 1)[0]
     if not root:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
         root = tempfile.mkdtemp(prefix="temblor-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
+    if not chosen.isDefined():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..config import run_dir
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
@@ -51,3 +53,15 @@ def write_counted(df: DataFrame, path: str, mode: str = "append", partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return int(observation.get["rows"])
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared folder and read back.
+
+    Cuts the lineage like a checkpoint, survives lost executors, and gives the planner
+    the true size, so it broadcasts a small result by its own threshold. (A chain of
+    checkpoints keeps multiplied size estimates instead, which loops of joins blow up.)
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
