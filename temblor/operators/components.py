@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     Loops and repeated edges are harmless; edges with a null end are left out, and an
     empty edge list gives an empty result.
     """
-    given = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna()
+    given = written(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna(), "components")
     labels = given.select(F.explode(F.array("a", "b")).alias("id")).distinct().select("id", F.col("id").alias("component"))
     labels, left = written(labels, "components"), written(_proper(given), "components")
     while not left.isEmpty():
