@@ -6,8 +6,9 @@ least ``percent`` / 100, yet never lists all pairs of a group:
 1. Each text's shingles are ordered from rare to common. Two texts can only be alike
    if they share one of their first few, so only those become inverted lists. Rarity
    comes from a table of fixed size that counts the shingles of all texts.
-2. The smallest member of a list is its hub. Texts alike share a list and so a hub.
-3. Each text is first compared with the hub it shares most lists with. That already joins
+2. The smallest member of a list is its hub. Texts alike share a list and so a hub. Members
+   whose size, or a small sample of whose shingles, rules out all others under their hub are left out.
+3. Each text is first compared with one text of the hub it shares most lists with. That already joins
    groups of copies, however large, with one comparison a copy.
 4. Only hubs whose members still lie in several groups are searched again: members outside
    the largest group are compared with all members.
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import configure, table_path
@@ -33,7 +34,7 @@ from ..sources.storage import written
 from .words import mixed, shingle_sets
 
 #: Counters of shingle frequency; more of them tell rare from common better in larger corpora.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 22
 #: Counters travel in parts of this many.
 PART = 1 << 16
 #: Bits of the filter that lets only texts with a possible partner travel.
@@ -50,7 +51,7 @@ def _needed(n: int, percent: int) -> int:
 
 
 def _described(docs: DataFrame, words: int) -> DataFrame:
-    """A row per text (doc_id, row_key, n, set_id), and each task's counters in parts."""
+    """A row per text (doc_id, row_key, n, set_id, sample), and each task's counters in parts."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(COUNTERS, np.uint32)
@@ -64,6 +65,7 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
                     "row_key": batch.column("row_key"),
                     "n": pa.array([len(s) for s in sets], pa.int64()),
                     "set_id": pa.array([_set_id(s) for s in sets], pa.int64()),
+                    "sample": pa.array([_sample(s).tobytes() for s in sets], pa.binary()),
                     "part": pa.nulls(len(sets), pa.int32()),
                     "counters": pa.nulls(len(sets), pa.binary()),
                 }
@@ -71,10 +73,11 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
         parts = [(k, zlib.compress(x.tobytes(), 1)) for k, x in enumerate(np.split(counters, COUNTERS // PART)) if x.any()]
         yield pa.RecordBatch.from_pydict(
             {k: pa.nulls(len(parts), pa.int64()) for k in ("doc_id", "row_key", "n", "set_id")}
+            | {"sample": pa.nulls(len(parts), pa.binary())}
             | {"part": pa.array([k for k, _ in parts], pa.int32()), "counters": pa.array([x for _, x in parts], pa.binary())}
         )
 
-    schema = "doc_id long, row_key long, n long, set_id long, part int, counters binary"
+    schema = "doc_id long, row_key long, n long, set_id long, sample binary, part int, counters binary"
     return written(docs.mapInArrow(describe, schema), "jaccard-join")
 
 
@@ -82,6 +85,11 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mixed(shingles + np.uint64(len(shingles))).sum(dtype=np.uint64).astype(np.int64))
 
 
+def _sample(shingles: np.ndarray) -> np.ndarray:
+    """About a quarter of a set, chosen by value, in 16 bits each."""
+    return np.sort((shingles[shingles >> np.uint64(62) == 0] >> np.uint64(20)).astype(np.uint16))
+
+
 def _frequencies(described: DataFrame) -> np.ndarray:
     """The counters of all tasks together; their number is fixed."""
 
@@ -102,20 +110,32 @@ def _frequencies(described: DataFrame) -> np.ndarray:
 
 
 def _postings(docs: DataFrame, words: int, percent: int, frequencies: np.ndarray) -> DataFrame:
-    """(shingle, set_id) for the rarest shingles of each text, enough to share one with any text alike."""
+    """(shingle, set_id, n) for the rarest shingles of each text, enough to share one with any text alike."""
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # copies in the same task count once
         for batch in batches:
-            rare, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            rare, ids, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for s in shingle_sets(batch.column("text").to_pylist(), words):
-                if len(s):
+                if len(s) and (set_id := _set_id(s)) not in seen:
+                    seen.add(set_id)
                     by_rarity = np.argsort(shared.value[s % np.uint64(COUNTERS)], kind="stable")
                     rare.append(s[by_rarity[: len(s) - _needed(len(s), percent) + 1]])
-                    ids.append(np.full(len(rare[-1]), _set_id(s)))
-            yield pa.RecordBatch.from_pydict({"shingle": np.concatenate(rare).astype(np.int64), "set_id": np.concatenate(ids)})
+                    ids.append(np.full(len(rare[-1]), set_id))
+                    sizes.append(np.full(len(rare[-1]), len(s)))
+            yield pa.RecordBatch.from_pydict({"shingle": np.concatenate(rare).astype(np.int64), "set_id": np.concatenate(ids), "n": np.concatenate(sizes)})
 
-    return docs.select("text").mapInArrow(post, "shingle long, set_id long")
+    return docs.select("text").mapInArrow(post, "shingle long, set_id long, n long")
+
+
+def _hubs(postings: DataFrame, percent: int) -> DataFrame:
+    """(hub, set_id, shared): the hubs of each text's lists and how many lists it has with each."""
+    hubs = postings.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last").drop("last")
+    members = postings.join(hubs, "shingle").groupBy("hub", "set_id").agg(F.first("n").alias("n"), F.count("*").alias("shared"))
+    by_size = Window.partitionBy("hub").orderBy("n", "set_id")
+    near = (100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.lead("n").over(by_size))
+    return members.withColumn("near", near).where("near").drop("near", "n")
 
 
 def _texts_of(docs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -135,15 +155,14 @@ def _texts_of(docs: DataFrame, rows: DataFrame) -> DataFrame:
     return docs.where(may_be_wanted("row_key")).join(rows, "row_key").select("set_id", "text")
 
 
-def _overlaps(query: np.ndarray, tokens: np.ndarray, begins: np.ndarray, owners: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(owner, overlap) of the sets that may be alike to ``query``, by DivideSkip.
+def _overlaps(query: np.ndarray, tokens: np.ndarray, begins: np.ndarray, owners: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """(owner, overlap) of sets that share ``least`` elements or more with ``query``, by DivideSkip.
 
     List i holds owners[begins[i]:begins[i + 1]], sorted, for shingle tokens[i].
     """
     at = np.searchsorted(tokens, query)
     at = at[(at < len(tokens)) & (tokens[np.minimum(at, len(tokens) - 1)] == query)]
     lengths = begins[at + 1] - begins[at]
-    least = _needed(len(query), percent)
     by_length = at[np.argsort(lengths, kind="stable")]
     n_long = min(int((lengths > LONG_LIST).sum()), least - 1)
     short, long = by_length[: len(at) - n_long], by_length[len(at) - n_long :]
@@ -155,7 +174,39 @@ def _overlaps(query: np.ndarray, tokens: np.ndarray, begins: np.ndarray, owners:
         members = owners[begins[i] : begins[i + 1]]
         place = np.searchsorted(members, found)
         counts = counts + (members[np.minimum(place, len(members) - 1)] == found)
-    return found, counts
+    return found[counts >= least], counts[counts >= least]
+
+
+def _inverted(sets: list[np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(tokens, begins, owners): the inverted lists of those ``sets`` that ``rows`` names."""
+    owners = np.repeat(rows, [len(sets[i]) for i in rows])
+    elements = np.concatenate([sets[0][:0], *(sets[i] for i in rows)])
+    order = np.lexsort((owners, elements))
+    tokens, begins = np.unique(elements[order], return_index=True)
+    return tokens, np.append(begins, len(order)), owners[order]
+
+
+def _possible(table: pa.Table, percent: int) -> pa.Table:
+    """The queries of a block that may have a text alike in it, going by samples of their sets.
+
+    The rest of two sets shares no more than the smaller rest, which bounds their overlap from above.
+    """
+    samples = [np.unique(np.frombuffer(b, np.uint16)) for b in table.column("sample").to_pylist()]
+    hubs, ids, n, is_query, is_data = (table.column(c).to_numpy() for c in ("hub", "set_id", "n", "query", "data"))
+    rest = n - np.array([len(s) for s in samples])
+    data = np.flatnonzero(is_data)
+    lists = _inverted(samples, data)
+    alive: set[int] = set()
+    for q in np.flatnonzero(is_query):
+        if int(ids[q]) in alive:
+            continue
+        least = _needed(int(n[q]), percent) - int(rest[q])
+        found, overlap = _overlaps(samples[q], *lists, least) if least > 0 else (data, len(samples[q]))
+        may = (100 + percent) * (overlap + np.minimum(rest[q], rest[found])) >= percent * (n[q] + n[found])
+        near = found[may & (ids[found] != ids[q])]
+        if len(near):
+            alive.update((int(ids[q]), *ids[near].tolist()))
+    return pa.table({"hub": pa.array([int(hubs[0])] * len(alive), pa.int64()), "set_id": pa.array(list(alive), pa.int64())})
 
 
 def _search(table: pa.Table, words: int, percent: int) -> pa.Table:
@@ -163,17 +214,23 @@ def _search(table: pa.Table, words: int, percent: int) -> pa.Table:
     sets = list(shingle_sets(table.column("text").to_pylist(), words))
     groups, is_query, is_data = (table.column(c).to_numpy() for c in ("group", "query", "data"))
     sizes = np.array([len(s) for s in sets])
-    data = np.flatnonzero(is_data)
-    owners = np.repeat(data, sizes[data])
-    shingles = np.concatenate([np.zeros(0, np.uint64), *(sets[i] for i in data)])
-    order = np.lexsort((owners, shingles))
-    tokens, begins = np.unique(shingles[order], return_index=True)
-    begins, owners = np.append(begins, len(order)), owners[order]
-    links = set()
-    for q in np.flatnonzero(is_query) if len(data) else []:
-        found, overlap = _overlaps(sets[q], tokens, begins, owners, percent)
+    lists = _inverted(sets, np.flatnonzero(is_data))
+    root = {int(g): int(g) for g in groups}
+
+    def top(g: int) -> int:
+        while root[g] != g:
+            root[g] = g = root[root[g]]
+        return g
+
+    links = []
+    for q in np.flatnonzero(is_query):
+        found, overlap = _overlaps(sets[q], *lists, _needed(int(sizes[q]), percent))
         alike = found[100 * overlap >= percent * (sizes[q] + sizes[found] - overlap)]
-        links.update((int(groups[q]), int(g)) for g in np.unique(groups[alike]) if g != groups[q])
+        for g in np.unique(groups[alike]).tolist():
+            a, b = top(int(groups[q])), top(g)
+            if a != b:  # one link joins two groups, more say nothing new
+                root[a] = b
+                links.append((int(groups[q]), g))
     return pa.table({"src": pa.array([a for a, _ in links], pa.int64()), "dst": pa.array([b for _, b in links], pa.int64())})
 
 
@@ -181,22 +238,37 @@ def _each_block(of: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col(of) - 1))
 
 
-def _linked(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links found in each hub's group: ``members`` (hub, set_id, group, query) are dealt into blocks.
+def _dealt(members: DataFrame) -> DataFrame:
+    """``members`` (hub, set_id, group, query) dealt into blocks (hub, at, at_query).
 
     Every block of queries meets every block of texts, so that no task holds a whole large group.
     """
-    sizes = members.groupBy("hub").agg(F.count("*").alias("n"), F.count_if("query").alias("n_query"))
+    sizes = members.groupBy("hub").agg(F.count("*").alias("n"), F.count_if("query").alias("n_query")).where("n_query > 0")
     blocks = sizes.select("hub", F.ceil(F.col("n") / BLOCK).alias("of"), F.ceil(F.col("n_query") / BLOCK).alias("of_query"))
     dealt = members.join(blocks, "hub").withColumns({"at": F.pmod(F.xxhash64("set_id"), "of"), "at_query": F.pmod(F.xxhash64("set_id"), "of_query")})
-    data = dealt.withColumn("at_query", _each_block("of_query")).withColumns({"query": F.lit(False), "data": F.lit(True)})
-    queries = dealt.where("query").withColumn("at", _each_block("of")).withColumn("data", F.lit(False))
-    tasks = data.unionByName(queries).select("hub", "at", "at_query", "set_id", "group", "query", "data")
+    data = dealt.withColumn("at_query", _each_block("of_query")).withColumns({"query": F.col("query") & (F.col("of") * F.col("of_query") == 1), "data": F.lit(True)})
+    queries = dealt.where("query and of * of_query > 1").withColumn("at", _each_block("of")).withColumn("data", F.lit(False))
+    return data.unionByName(queries).select("hub", "at", "at_query", "set_id", "group", "query", "data")
+
+
+def _linked(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (src, dst) between the groups of queries and texts under the same hub."""
 
     def search(table: pa.Table) -> pa.Table:
         return _search(table, words, percent)
 
-    return tasks.join(texts, "set_id").groupBy("hub", "at", "at_query").applyInArrow(search, "src long, dst long")
+    return _dealt(members).join(texts, "set_id").groupBy("hub", "at", "at_query").applyInArrow(search, "src long, dst long")
+
+
+def _with_partners(members: DataFrame, samples: DataFrame, percent: int) -> DataFrame:
+    """Those ``members`` (hub, set_id, shared) that may have a text alike under their hub."""
+
+    def search(table: pa.Table) -> pa.Table:
+        return _possible(table, percent)
+
+    asked = _dealt(members.select("hub", "set_id", F.col("set_id").alias("group"), F.lit(True).alias("query")))
+    found = asked.join(samples, "set_id").groupBy("hub", "at", "at_query").applyInArrow(search, "hub long, set_id long")
+    return members.join(found.distinct(), ["hub", "set_id"])
 
 
 def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -210,17 +282,18 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row_key"))
     described = _described(docs, words)
-    rows = described.where("part is null").drop("part", "counters")
+    rows = described.where("part is null").drop("part", "counters", "sample")
     postings = _postings(docs, words, percent, _frequencies(described))
-    hubs = postings.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last").drop("last")
-    members = written(postings.join(hubs, "shingle").groupBy("hub", "set_id").agg(F.count("*").alias("shared")), "jaccard-join")
+    samples = described.where("n > 0").groupBy("set_id").agg(F.first("n").alias("n"), F.first("sample").alias("sample"))
+    members = written(_with_partners(written(_hubs(postings, percent), "jaccard-join"), samples, percent), "jaccard-join")
     sources = rows.where("n > 0").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
     texts = written(_texts_of(docs, sources.join(members.select("set_id").distinct(), "set_id", "left_semi")), "jaccard-join")
 
-    nearest = members.where("hub <> set_id").groupBy("set_id").agg(F.max_by("hub", F.struct("shared", "hub")).alias("hub"))
-    stars = nearest.withColumn("query", F.lit(False))
-    centres = nearest.select("hub").distinct().select(F.col("hub").alias("set_id"), "hub", F.lit(True).alias("query"))
-    stars = stars.unionByName(centres).withColumn("group", F.col("set_id"))
+    centres = members.groupBy("hub").agg(F.min("set_id").alias("centre"))
+    others = members.join(centres, "hub").where("set_id <> centre")
+    nearest = others.groupBy("set_id").agg(F.max_by(F.struct("hub", "centre"), F.struct("shared", "hub")).alias("to")).select("set_id", "to.*")
+    asked = nearest.select(F.col("centre").alias("set_id"), "hub", F.lit(True).alias("query")).distinct()
+    stars = nearest.select("set_id", "hub", F.lit(False).alias("query")).unionByName(asked).withColumn("group", F.col("set_id"))
     first = written(connected_components(_linked(stars, texts, words, percent)), "jaccard-join")
 
     grouped = members.join(first.withColumnRenamed("id", "set_id"), "set_id", "left").select("hub", "set_id", F.coalesce("component", "set_id").alias("group"))
