@@ -17,6 +17,10 @@ MIN_EPOCH_MS = -62135596800000
 MAX_EPOCH_MS = 253402300799999
 
 
+# Texts that count as numbers; a cast alone would also take "4.5d" and "0x1p3".
+NUMBER = r"^\s*(?:[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN|[+-]?Infinity)\s*$"
+
+
 def field(variant: Column, path: str) -> Column:
     """The VARIANT at ``path``; SQL NULL when absent, a variant null for JSON null."""
     return F.try_variant_get(variant, path, "variant")
@@ -29,7 +33,8 @@ def as_text(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """A JSON number, or a string parsing as one, as DOUBLE; otherwise NULL."""
-    return value.cast("string").try_cast("double")
+    text = value.cast("string")
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def truncated_millis(number: Column) -> Column:
@@ -46,6 +51,14 @@ def truncated_long(number: Column) -> Column:
     return F.when(fits, number.cast("bigint"))
 
 
-def is_json_object_text(text: Column) -> Column:
-    """Whether parsable JSON text is an object rather than an array or a scalar."""
-    return text.rlike(r"^\s*\{")
+def json_object(text: Column) -> Column:
+    """The VARIANT of a text that is one complete JSON object; NULL for anything else.
+
+    The parser stops after the first value and ignores what follows. So the text is parsed
+    as the first element of an array whose second is the text's own hash: only a text
+    without anything behind its object leaves both in place.
+    """
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(both, "$[1]", "bigint") == mark
+    return F.when(text.rlike(r"^\s*\{") & whole, F.try_variant_get(both, "$[0]", "variant"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json_values import as_number, as_text, field, is_json_object_text, truncated_long
+from ..functions.json_values import as_number, as_text, field, json_object, truncated_long
 from ..functions.timefmt import epoch_ms
 
 OK = "ok"
@@ -26,22 +26,22 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     outcome: http_error (status not 200), not_json (not a complete JSON object),
     no_features (no ``features`` array), else ok.
     """
-    parsed = snapshots.withColumn("_doc", F.try_parse_json("body"))
-    is_object = F.col("_doc").isNotNull() & is_json_object_text(F.col("body"))
+    # Both steps come out of generators, below which no filter is pushed: each body is parsed once.
+    parsed = snapshots.select("*", F.inline(F.array(F.struct(json_object(F.col("body")).alias("_doc")))))
     features = F.try_variant_get(F.col("_doc"), "$.features", "array<variant>")
+    declared = as_number(field(F.col("_doc"), "$.metadata.count")).try_cast("int")
+    found = F.struct(F.col("_doc").isNotNull().alias("_is_object"), features.alias("features"), declared.alias("declared_count"))
+    parsed = parsed.select(*snapshots.columns, F.inline(F.array(found)))
     outcome = (
         F.when(F.col("http_status") != 200, F.lit(HTTP_ERROR))
-        .when(~is_object, F.lit(NOT_JSON))
-        .when(features.isNull(), F.lit(NO_FEATURES))
+        .when(~F.col("_is_object"), F.lit(NOT_JSON))
+        .when(F.col("features").isNull(), F.lit(NO_FEATURES))
         .otherwise(F.lit(OK))
     )
-    declared = as_number(field(F.col("_doc"), "$.metadata.count")).try_cast("int")
     return (
-        parsed.withColumn("features", F.when(is_object, features))
-        .withColumn("outcome", outcome)
+        parsed.withColumn("outcome", outcome)
         .withColumn("feature_count", F.when(F.col("outcome") == OK, F.size("features")).cast("int"))
-        .withColumn("declared_count", F.when(is_object, declared))
-        .drop("_doc")
+        .drop("_is_object")
     )
 
 

@@ -74,12 +74,18 @@ def snapshot_archive(spark: SparkSession, base_dir: str, stores_root: str | None
     return stores.archive.read(spark)
 
 
+def new_archive_rows(spark: SparkSession, stores: Stores, parsed: DataFrame, tag: str) -> DataFrame:
+    """Archive rows of ``parsed``, each name once, whose names no slice but ``tag`` holds."""
+    names = snap.archive_rows(parsed).groupBy("snapshot_name").agg(F.min("fetch_id").alias("fetch_id"))
+    known = stores.archive.read(spark, exclude_tag=tag).select("snapshot_name")
+    chosen = names.join(known, "snapshot_name", "left_anti").select("fetch_id")
+    return snap.archive_rows(parsed).join(chosen, "fetch_id", "left_semi")
+
+
 def archive_new(spark: SparkSession, stores: Stores, parsed: DataFrame, tag: str) -> DataFrame:
     """Write the archive rows of ``parsed`` whose names no other slice holds into slice
     ``tag``; returns those rows (from the written slice)."""
-    rows = snap.archive_rows(parsed).dropDuplicates(["snapshot_name"])
-    known = stores.archive.read(spark, exclude_tag=tag).select("snapshot_name")
-    stores.archive.write_slice(rows.join(known, "snapshot_name", "left_anti"), tag)
+    stores.archive.write_slice(new_archive_rows(spark, stores, parsed, tag), tag)
     return stores.archive.read_slice(spark, tag)
 
 
@@ -90,10 +96,12 @@ def ingest_run(spark: SparkSession, base_dir: str, stores_root: str | None = Non
     configure(spark)
     stores = Stores(stores_root or run_dir(spark, "ingest_run"))
     parsed = parsed_snapshots(spark, base_dir).checkpoint(eager=True)
-    tag = f"ingest-{uuid.uuid4().hex[:8]}"
-    fresh = archive_new(spark, stores, parsed, tag).select("fetch_id")
-    publish = parsed.join(fresh, "fetch_id", "left_semi")
-    stores.log.write_slice(feed_messages_of(publish), tag)
+    # Publish first. The tag counts finished ingests, so a run that follows a crash before the
+    # archive was written replaces the slice that the crashed one published.
+    tag = f"ingest-{stores.archive.slice_count(spark):08d}"
+    fresh = new_archive_rows(spark, stores, parsed, tag).select("fetch_id")
+    stores.log.write_slice(feed_messages_of(parsed.join(fresh, "fetch_id", "left_semi")), tag)
+    archive_new(spark, stores, parsed, tag)
     return parsed.select(
         "fetch_id",
         F.col("outcome").isin(snap.OK, snap.NO_FEATURES).alias("archived"),
@@ -160,7 +168,7 @@ def archive_log_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     delivered = (
         tables.lake(spark, base_dir).select("id").unionByName(accepted_log(spark, base_dir).select("id")).distinct()
     )
-    missing = archived.join(delivered, "id", "left_anti")
-    return missing.groupBy("id").agg(
+    listed = archived.groupBy("id").agg(
         F.min("fetched_at").alias("first_seen"), F.count_distinct("fetch_id").alias("snapshots")
     )
+    return listed.join(delivered, "id", "left_anti")

@@ -130,10 +130,13 @@ def table_lake_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_backlog(spark: SparkSession, base_dir: str, as_of: str | datetime | None = None) -> DataFrame:
     """Lake events (within the table limits) that the events table lacks, with their
     row count, first arrival and whole hours waited until ``as_of``."""
-    pending = within_limits(tables.lake(spark, base_dir)).join(
-        tables.events(spark, base_dir).select("id"), "id", "left_anti"
+    # One row per id before the join, so that an event delivered very often is no hot key.
+    per_id = (
+        within_limits(tables.lake(spark, base_dir))
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("rows"), F.min("arrival_ms").alias("first_arrival_ms"))
+        .join(tables.events(spark, base_dir).select("id"), "id", "left_anti")
     )
-    per_id = pending.groupBy("id").agg(F.count(F.lit(1)).alias("rows"), F.min("arrival_ms").alias("first_arrival_ms"))
     waited = F.floor((epoch_ms(as_of_column(as_of)) - F.col("first_arrival_ms")) / F.lit(3_600_000)).cast("bigint")
     return per_id.withColumn("waiting_hours", waited)
 

@@ -98,7 +98,7 @@ def load_run(
     as_of = resolve_as_of(as_of)
     consume_log(spark, table_path(base_dir, tables.MESSAGES), stores, "load_run")
     replace_staging(stage(stores.lake.read(spark)), stores.staging)
-    merge_staging(spark, stores, as_of_column(as_of), f"load-{as_of:%Y%m%dT%H%M%S}")
+    merge_staging(spark, stores, as_of_column(as_of), f"load-{uuid.uuid4().hex[:8]}")
     return stores.events.read(spark)
 
 

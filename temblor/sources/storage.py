@@ -48,7 +48,9 @@ def write_counted(df: DataFrame, path: str, mode: str = "append", partition_by:
     """Write ``df`` as Parquet and return the number of rows written, measured by the
     write itself through an observation (no second pass over the data)."""
     observation = Observation()
-    writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    # Static: an overwrite replaces all of ``path``, also partitions that got no new rows.
+    counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    writer = counted.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -70,6 +70,10 @@ class Store:
             df = read_parquet(spark, self.base, self.schema).unionByName(df)
         return df
 
+    def slice_count(self, spark: SparkSession) -> int:
+        """How many slices hold rows."""
+        return read_parquet_or_empty(spark, self.path, self.stored_schema).select(BATCH).distinct().count()
+
     def exists(self, spark: SparkSession) -> bool:
         return path_exists(spark, self.path) or (self.base is not None and path_exists(spark, self.base))
 

@@ -3,6 +3,7 @@ merge its new ids into the events table (the incremental load)."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 
@@ -67,10 +68,10 @@ def consume_log(
     drain(read_stream(spark, log_path, schemas.MESSAGES, max_files), handle, stores.checkpoint(stream), stream)
 
 
-def merge_waiting(spark: SparkSession, stores: Stores, tag: str = "waiting") -> int:
+def merge_waiting(spark: SparkSession, stores: Stores) -> int:
     """Merge ids already waiting in the lake (before a stream starts) into the events
-    table. Rerunning replaces the same slice, so nothing is inserted twice."""
+    table. Each run adds a slice of its own with ids that no other slice has, so a rerun
+    changes no row."""
     run_time = F.lit(datetime.now(timezone.utc)).cast("timestamp")
     staged = stage(stores.lake.read(spark, exclude_tag=None))
-    target = stores.events.read(spark, exclude_tag=tag)
-    return stores.events.write_slice(new_events(staged, target, run_time), tag)
+    return stores.events.write_slice(new_events(staged, stores.events.read(spark), run_time), f"waiting-{uuid.uuid4().hex[:8]}")
