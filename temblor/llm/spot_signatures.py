@@ -9,6 +9,8 @@ same or neighbouring partitions can be alike at all, and only those are compared
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,15 +34,23 @@ _ANCHOR = f"(?:{'|'.join(sorted(ANCHORS))})"
 _SPOT = rf"(?<![^ ])(?=({_ANCHOR} (?:{_ANCHOR} )*+[^ ]++ (?:{_ANCHOR} )*+[^ ]++))"
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` evaluated a single time, however often ``then`` uses it."""
+    return F.transform(F.array(value), then)[0]
+
+
 def signatures(text: Column) -> Column:
     """Sorted distinct hashes of a text's spot signatures.
 
     A text without any has the hash of all its words as its only element, and so has a null or empty one.
     """
+
+    def chains(words: Column) -> Column:
+        spots = F.array_join(F.regexp_extract_all(words, F.lit(_SPOT), 1), "\n")
+        return _once(spots, lambda s: F.when(s != "", F.split(F.regexp_replace(s, f" {_ANCHOR}(?= )", ""), "\n")).otherwise(F.array(words)))
+
     words = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
-    spots = F.array_join(F.regexp_extract_all(words, F.lit(_SPOT), 1), "\n")
-    chains = F.split(F.regexp_replace(spots, f" {_ANCHOR}(?= )", ""), "\n")
-    return F.array_sort(F.array_distinct(F.transform(F.when(spots != "", chains).otherwise(F.array(words)), lambda s: F.crc32(s))))
+    return F.sort_array(F.array_distinct(F.transform(_once(words, chains), lambda s: F.crc32(s))))
 
 
 def fingerprint(hashes: Column) -> Column:
@@ -61,24 +71,24 @@ def likeness(a: Column, b: Column, least: float = LEAST) -> Column:
     return F.when(near & fits, both / (F.size(a) + F.size(b) - both)).otherwise(0.0)
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """``docs`` with next_<column> from the row that follows by doc_id; the first row follows the last.
+def with_next(docs: DataFrame) -> DataFrame:
+    """``docs`` with next_text and next_hashes of the row that follows by doc_id; the first row follows the last.
 
     Rows are ordered in ranges of doc_id, never in one task. Rows without doc_id come first, and
-    equal doc_ids follow each other by their text.
+    equal doc_ids follow each other by their text. next_hashes is null where a range ends.
     """
     order = F.struct("doc_id", F.crc32(F.coalesce("text", F.lit(""))))
     ranges = min(MOST_RANGES, docs.count() // RANGE_ROWS + 1)
     ends = docs.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [1.0], 10 * ranges)).first()[0] or []
     at = F.coalesce(F.size(F.filter(F.array(*map(F.lit, sorted(set(ends)))), lambda e: e < F.col("doc_id"))), F.lit(-1)) if ends else F.lit(0)
-    dealt = docs.withColumns({"_at": F.when(F.col("doc_id").isNull(), -1).otherwise(at), "_order": order, "_row": F.struct(*columns)})
-    firsts = dealt.groupBy("_at").agg(F.min_by("_row", "_order").alias("_first"))
+    dealt = docs.withColumns({"_at": F.when(F.col("doc_id").isNull(), -1).otherwise(at), "_order": order})
+    firsts = dealt.groupBy("_at").agg(F.min_by("text", "_order").alias("_first"))
     # One row per range: their number is bounded.
     along = Window.orderBy("_at")
     after = firsts.select("_at", F.coalesce(F.lead("_first").over(along), F.first("_first").over(along)).alias("_after"))
-    following = F.lead("_row").over(Window.partitionBy("_at").orderBy("_order"))
-    joined = dealt.withColumn("_next", following).join(after, "_at").withColumn("_next", F.coalesce("_next", "_after"))
-    return joined.select(*docs.columns, *(F.col(f"_next.{c}").alias(f"next_{c}") for c in columns))
+    following = F.lead(F.struct("text", "hashes")).over(Window.partitionBy("_at").orderBy("_order"))
+    joined = dealt.withColumn("_next", following).join(after, "_at")
+    return joined.select(*docs.columns, F.coalesce("_next.text", "_after").alias("next_text"), F.col("_next.hashes").alias("next_hashes"))
 
 
 def edit_robustness(docs: DataFrame) -> DataFrame:
@@ -89,7 +99,8 @@ def edit_robustness(docs: DataFrame) -> DataFrame:
     own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("hashes", signatures(F.col("text")))
     n, moved = F.char_length("text"), F.floor(F.char_length("text") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - moved), F.substring("next_text", F.lit(1), moved))
-    both = with_next(own, ["text", "hashes"]).withColumn("edited", edited).withColumn("edited_hashes", signatures(F.col("edited")))
+    next_hashes = F.coalesce("next_hashes", signatures(F.col("next_text")))
+    both = with_next(own).withColumns({"edited": edited, "next_hashes": next_hashes}).withColumn("edited_hashes", signatures(F.col("edited")))
     return both.select(
         "doc_id",
         n.cast("long").alias("n_chars"),
