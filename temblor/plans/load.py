@@ -37,7 +37,8 @@ def events_table_setup(spark: SparkSession, base_dir: str, stores_root: str | No
     ``quake_events`` as the deployment's existing events table. Setup runs twice to show
     that a second run changes nothing. Returns the events table after setup."""
     configure(spark)
-    stores = deployment(spark, base_dir, stores_root, "events_table_setup")
+    root = stores_root or run_dir(spark, "events_table_setup")
+    stores = Stores(root, events_base=table_path(base_dir, tables.EVENTS))
     setup(spark, stores)
     again = setup(spark, stores)
     if any(again.values()):
