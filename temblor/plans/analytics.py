@@ -17,6 +17,9 @@ from ..sources import tables
 
 SHALLOW_KM = 70.0
 DEEP_KM = 300.0
+#: Hours before and after an hour that say what is usual for it, and the fewest events of a burst's hour.
+USUAL_HOURS = 168
+LEAST_SURGE = 5
 
 GRID_CELL_COUNTS_SQL = """
 SELECT CAST(floor(latitude) AS INT) AS cell_lat, CAST(floor(longitude) AS INT) AS cell_lon,
@@ -184,3 +187,47 @@ def strongest_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     dated = rows.withColumn("event_date", F.to_date("event_time"))
     top = first_per_key(dated, ["event_date"], [F.col("magnitude").desc(), F.col("id").asc()])
     return top.select("event_date", *EVENT_COLUMNS)
+
+
+ACTIVITY_BURSTS_SQL = r"""
+WITH hourly AS (
+  SELECT nullif(nullif(trim(nfc_normalize(split_part(place, ',', -1))), ''), 'None') AS region,
+         date_trunc('hour', event_time) AS h, count(*) AS n, max(magnitude) AS m
+  FROM quake_events WHERE event_time IS NOT NULL GROUP BY 1, 2),
+usual AS (
+  SELECT a.region, a.h, a.n, a.m,
+         greatest(coalesce(sum(b.n) FILTER (WHERE b.h < a.h), 0), coalesce(sum(b.n) FILTER (WHERE b.h > a.h), 0)) / 168.0 AS b
+  FROM hourly a LEFT JOIN hourly b ON a.region IS NOT DISTINCT FROM b.region
+       AND b.h BETWEEN a.h - INTERVAL 168 HOUR AND a.h + INTERVAL 168 HOUR AND b.h <> a.h
+  GROUP BY 1, 2, 3, 4),
+surges AS (
+  SELECT *, h - row_number() OVER (PARTITION BY region ORDER BY h) * INTERVAL 1 HOUR AS burst
+  FROM usual WHERE n >= 5 AND n >= b + 4 * sqrt(b))
+SELECT region, min(h) AS start_hour, CAST(count(*) AS INT) AS hours, CAST(sum(n) AS BIGINT) AS events,
+       CAST(sum(b) AS DOUBLE) AS expected, max(m) AS max_magnitude
+FROM surges GROUP BY region, burst
+"""
+
+
+def activity_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of hours in which a region has far more events than in the week before and the
+    week after: at least ``LEAST_SURGE``, and four standard deviations above the busier week's mean."""
+    rows = _events(spark, base_dir).where(F.col("event_time").isNotNull())
+    hour = F.floor(F.unix_seconds("event_time") / 3600).alias("hour")
+    per_tail = rows.groupBy(place_tail(F.col("place")).alias("_tail"), hour).agg(
+        F.count(F.lit(1)).alias("n"), F.max("magnitude").alias("m")
+    )
+    hourly = regrouped_by_region(per_tail).groupBy("region", "hour").agg(F.sum("n").alias("n"), F.max("m").alias("m"))
+    # One row per region and hour, so a region's window is bounded by the hours of its history.
+    along = Window.partitionBy("region").orderBy("hour")
+    week = lambda first, last: F.coalesce(F.sum("n").over(along.rangeBetween(first, last)), F.lit(0))
+    usual = F.greatest(week(-USUAL_HOURS, -1), week(1, USUAL_HOURS)) / USUAL_HOURS
+    surges = hourly.withColumn("b", usual).where((F.col("n") >= LEAST_SURGE) & (F.col("n") >= F.col("b") + 4 * F.sqrt("b")))
+    runs = surges.withColumn("run", F.col("hour") - F.row_number().over(along))
+    return runs.groupBy("region", "run").agg(
+        F.timestamp_seconds(F.min("hour") * 3600).alias("start_hour"),
+        F.count(F.lit(1)).cast("int").alias("hours"),
+        F.sum("n").cast("bigint").alias("events"),
+        F.sum("b").alias("expected"),
+        F.max("m").alias("max_magnitude"),
+    ).drop("run")

@@ -89,6 +89,17 @@ def archive_new(spark: SparkSession, stores: Stores, parsed: DataFrame, tag: str
     return stores.archive.read_slice(spark, tag)
 
 
+def ingest(spark: SparkSession, stores: Stores, parsed: DataFrame) -> dict[str, int]:
+    """Publish and archive the fetches of ``parsed`` that the archive lacks; returns how many
+    messages were published and how many fetches archived."""
+    # Publish first. The tag counts finished ingests, so a run that follows a crash before the
+    # archive was written replaces the slice that the crashed one published.
+    tag = f"ingest-{stores.archive.slice_count(spark):08d}"
+    fresh = new_archive_rows(spark, stores, parsed, tag).select("fetch_id")
+    published = stores.log.write_slice(feed_messages_of(parsed.join(fresh, "fetch_id", "left_semi")), tag)
+    return {"published": published, "archived": archive_new(spark, stores, parsed, tag).count()}
+
+
 def ingest_run(spark: SparkSession, base_dir: str, stores_root: str | None = None) -> DataFrame:
     """One scheduled ingest: archive each fetched snapshot and publish its features,
     both from one parse of each body; report per fetch whether it was archived and how
@@ -96,12 +107,7 @@ def ingest_run(spark: SparkSession, base_dir: str, stores_root: str | None = Non
     configure(spark)
     stores = Stores(stores_root or run_dir(spark, "ingest_run"))
     parsed = parsed_snapshots(spark, base_dir).checkpoint(eager=True)
-    # Publish first. The tag counts finished ingests, so a run that follows a crash before the
-    # archive was written replaces the slice that the crashed one published.
-    tag = f"ingest-{stores.archive.slice_count(spark):08d}"
-    fresh = new_archive_rows(spark, stores, parsed, tag).select("fetch_id")
-    stores.log.write_slice(feed_messages_of(parsed.join(fresh, "fetch_id", "left_semi")), tag)
-    archive_new(spark, stores, parsed, tag)
+    ingest(spark, stores, parsed)
     return parsed.select(
         "fetch_id",
         F.col("outcome").isin(snap.OK, snap.NO_FEATURES).alias("archived"),

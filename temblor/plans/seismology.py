@@ -8,13 +8,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import configure, resolve_as_of, shared_root
+from ..config import configure, resolve_as_of, run_dir, shared_root
 from ..functions.geo import great_circle_km
 from ..functions.numbers import finite_or_nan
 from ..operators.components import connected_components
 from ..operators.spatial import OFFSETS_3D, grid_cell, pairs_within
 from ..operators.survivors import first_per_key
 from ..sources import tables
+from ..sources.storage import written
+from .log import latest_version_table
 
 DUPLICATE_SECONDS = 16
 DUPLICATE_KM = 100.0
@@ -36,6 +38,30 @@ def cross_network_duplicates(
     return groups.join(sizes, "component").select("id", F.col("component").alias("group_id"), "group_size")
 
 
+def quake_catalogue(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_seconds: float = DUPLICATE_SECONDS, max_km: float = DUPLICATE_KM
+) -> DataFrame:
+    """Write the catalogue: one row per physical quake, with all ids under which it was reported.
+
+    Each id counts with its latest version across lake and log. Reports at most ``max_seconds`` and
+    ``max_km`` apart are the same quake, transitively; the one delivered last gives the quake's values.
+    """
+    configure(spark)
+    reports = written(latest_version_table(spark, base_dir), "reports")
+    points = reports.select("id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "event_time").dropna()
+    groups = connected_components(pairs_within(points, max_km, "event_time", max_seconds), "a_id", "b_id")
+    # The report delivered last comes first: a null time of delivery after all others, then the smallest id.
+    order = F.struct(F.col("last_arrival_ms").isNull(), -F.col("last_arrival_ms"), F.col("id"))
+    values = ["magnitude", "place", "event_time", "longitude", "latitude", "depth"]
+    quakes = reports.join(groups, "id", "left").groupBy(F.coalesce("component", "id").alias("quake_id")).agg(
+        F.array_sort(F.collect_list("id")).alias("ids"),
+        F.min_by(F.struct(F.col("id").alias("preferred_id"), *values), order).alias("preferred"),
+    )
+    path = out_dir or run_dir(spark, "quake_catalogue")
+    quakes.select("quake_id", "ids", "preferred.*").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # -- aftershock declustering (windows growing with magnitude) -------------------------
 
 DAY_MS = 86_400_000

@@ -13,6 +13,7 @@ from ..operators import listings
 from ..operators.ranking import top_ranked
 from ..schemas import EVENT_COLUMNS, LAKE_COLUMNS
 from ..sources import tables
+from ..sources.stores import Stores
 
 LATEST_EVENTS_SQL = """
 SELECT *, CAST(row_number() OVER (ORDER BY event_time DESC NULLS FIRST, id) AS INT) AS rank
@@ -62,20 +63,26 @@ LIMIT 20
 """
 
 
-def latest_events(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:
+def events_table(spark: SparkSession, base_dir: str, stores_root: str | None = None) -> DataFrame:
+    """The events table of ``base_dir``, with what scheduled runs into ``stores_root`` added to it."""
+    given = tables.events(spark, base_dir)
+    return given if stores_root is None else given.unionByName(Stores(stores_root).events.read(spark))
+
+
+def latest_events(spark: SparkSession, base_dir: str, n: int = 100, stores_root: str | None = None) -> DataFrame:
     """The service's main listing: the n most recent events, with rank."""
-    return listings.latest(tables.events(spark, base_dir), n).select(*EVENT_COLUMNS, "rank")
+    return listings.latest(events_table(spark, base_dir, stores_root), n).select(*EVENT_COLUMNS, "rank")
 
 
-def recent_events(spark: SparkSession, base_dir: str, as_of: str | datetime | None = None) -> DataFrame:
+def recent_events(spark: SparkSession, base_dir: str, as_of: str | datetime | None = None, stores_root: str | None = None) -> DataFrame:
     """Every event of the 24 hours before ``as_of`` (default: now), newest first."""
-    events = tables.events(spark, base_dir)
+    events = events_table(spark, base_dir, stores_root)
     return listings.recent(events, as_of_column(as_of)).select(*EVENT_COLUMNS, "rank")
 
 
-def strong_events(spark: SparkSession, base_dir: str, threshold: float = 4.0, n: int = 100) -> DataFrame:
+def strong_events(spark: SparkSession, base_dir: str, threshold: float = 4.0, n: int = 100, stores_root: str | None = None) -> DataFrame:
     """The n largest events of magnitude ``threshold`` or more, with rank."""
-    return listings.strongest(tables.events(spark, base_dir), threshold, n).select(*EVENT_COLUMNS, "rank")
+    return listings.strongest(events_table(spark, base_dir, stores_root), threshold, n).select(*EVENT_COLUMNS, "rank")
 
 
 def filter_magnitude(spark: SparkSession, base_dir: str, threshold: float = 4.0) -> DataFrame:
@@ -88,9 +95,9 @@ def table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.events(spark, base_dir)
 
 
-def event_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+def event_stats(spark: SparkSession, base_dir: str, stores_root: str | None = None) -> DataFrame:
     """One summary row over the events table."""
-    return listings.summary(tables.events(spark, base_dir))
+    return listings.summary(events_table(spark, base_dir, stores_root))
 
 
 def batch_preview(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:

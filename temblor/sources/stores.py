@@ -12,6 +12,7 @@ replaces what it wrote before instead of adding a second copy, and checks for
 - quarantine: rejected messages with their raw value and reason.
 - staging: the seven serving columns, replaced by each load (not sliced).
 - events: the serving table, partitioned by event month; one row per id.
+- stage counts: how many rows each stage of each scheduled run handled.
 """
 
 from __future__ import annotations
@@ -70,9 +71,18 @@ class Store:
             df = read_parquet(spark, self.base, self.schema).unionByName(df)
         return df
 
+    def tags(self, spark: SparkSession) -> list[str]:
+        """Tags of the slices that hold rows, in order; there is one per run that wrote some."""
+        slices = read_parquet_or_empty(spark, self.path, self.stored_schema).select(BATCH).distinct()
+        return sorted(row[BATCH] for row in slices.collect())
+
     def slice_count(self, spark: SparkSession) -> int:
         """How many slices hold rows."""
-        return read_parquet_or_empty(spark, self.path, self.stored_schema).select(BATCH).distinct().count()
+        return len(self.tags(spark))
+
+    def is_complete(self, spark: SparkSession, tag: str) -> bool:
+        """Whether slice ``tag`` was written to its end, with or without rows."""
+        return path_exists(spark, os.path.join(self.path, f"{BATCH}={tag}", "_SUCCESS"))
 
     def exists(self, spark: SparkSession) -> bool:
         return path_exists(spark, self.path) or (self.base is not None and path_exists(spark, self.base))
@@ -137,6 +147,10 @@ class Stores:
             base=self.events_base,
         )
 
+    @property
+    def counts(self) -> Store:
+        return Store(os.path.join(self.root, "stage_counts"), schemas.STAGE_COUNTS)
+
     @property
     def staging(self) -> str:
         return os.path.join(self.root, "staging")

@@ -29,6 +29,7 @@ CASES = {
     "archive_log_mismatch": (feed.archive_log_mismatch, ref.ARCHIVE_LOG_MISMATCH_SQL),
     "run_counts": (load.run_counts, ref.RUN_COUNTS_SQL),
     "region_counts": (analytics.region_counts, ref.REGION_COUNTS_SQL),
+    "activity_bursts": (analytics.activity_bursts, analytics.ACTIVITY_BURSTS_SQL),
     "completeness_magnitude": (analytics.completeness_magnitude, ref.COMPLETENESS_MAGNITUDE_SQL),
     "b_value_by_region": (analytics.b_value_by_region, ref.B_VALUE_BY_REGION_SQL),
 }
