@@ -3,7 +3,8 @@ a first delivery is later revised in magnitude."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+import math
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,41 +16,38 @@ from ..operators.survivors import earliest_delivery_order, first_per_key
 from ..sources import tables
 from .log import accepted_log
 
-LOOKBACK_DAYS = 28
+#: An event this many days old counts half.
+HALF_LIFE_DAYS = 14.0
 HORIZON_HOURS = 24
 PRIOR_WEIGHT = 20.0
 
 
-def _latest_event_time(events: DataFrame) -> datetime | None:
-    return events.agg(F.max("event_time")).first()[0]
-
-
 def event_rate_forecast(
     spark: SparkSession,
     base_dir: str,
     as_of: str | datetime | None = None,
-    lookback_days: int = LOOKBACK_DAYS,
+    half_life_days: float = HALF_LIFE_DAYS,
     horizon_hours: int = HORIZON_HOURS,
 ) -> DataFrame:
     """Expected new events per region for each of the ``horizon_hours`` hours after
-    ``as_of`` (default: the latest stored event time).
+    ``as_of`` (default: the latest time at which an event was stored).
 
-    Seasonal-naive with shrinkage: the mean count in the same hour of day over the last
-    ``lookback_days``, averaged with the region's flat hourly mean over that window so
-    that a quiet hour of day does not forecast zero from a few samples.
+    The whole history counts, older events less. The mean count in the same hour of day is averaged
+    with the region's flat hourly mean, so that a quiet hour of day does not forecast zero from a few samples.
     """
     configure(spark)
     events = tables.events(spark, base_dir).where(F.col("event_time").isNotNull())
-    end = resolve_as_of(as_of) if as_of is not None else _latest_event_time(events)
+    end = as_of if as_of is not None else events.agg(F.max("created_at")).first()[0]
     if end is None:
         return spark.createDataFrame([], "region string, hour_start timestamp, expected_events double")
     end = resolve_as_of(end)
-    start = end - timedelta(days=lookback_days)
-    window = events.where(
-        (F.col("event_time") > F.lit(start).cast("timestamp")) & (F.col("event_time") <= F.lit(end).cast("timestamp"))
-    )
-    per_tail = window.groupBy(place_tail(F.col("place")).alias("_tail"), F.hour("event_time").alias("hod")).agg(
-        F.count(F.lit(1)).alias("n")
+    age = (F.unix_micros(F.lit(end).cast("timestamp")) - F.unix_micros("event_time")) / 86_400_000_000
+    history = events.withColumn("age", age).where("age >= 0")
+    span = max(history.agg(F.max("age")).first()[0] or 0.0, 1.0)
+    # Days of history, weighted like the events in them.
+    days = half_life_days / math.log(2) * (1 - 0.5 ** (span / half_life_days))
+    per_tail = history.groupBy(place_tail(F.col("place")).alias("_tail"), F.hour("event_time").alias("hod")).agg(
+        F.sum(F.pow(F.lit(0.5), F.col("age") / half_life_days)).alias("n")
     )
     profile = regrouped_by_region(per_tail).groupBy("region", "hod").agg(F.sum("n").alias("n"))
     totals = profile.groupBy("region").agg(F.sum("n").alias("total"))
@@ -65,8 +63,8 @@ def event_rate_forecast(
         horizon["region"].eqNullSafe(F.col("_region")) & (horizon["hod"] == F.col("_hod")),
         "left",
     )
-    hod_mean = F.coalesce(F.col("n"), F.lit(0)) / F.lit(float(lookback_days))
-    flat_mean = F.col("total") / F.lit(float(lookback_days * 24))
+    hod_mean = F.coalesce(F.col("n"), F.lit(0.0)) / F.lit(days)
+    flat_mean = F.col("total") / F.lit(days * 24)
     return joined.select("region", "hour_start", ((hod_mean + flat_mean) / 2).alias("expected_events"))
 
 

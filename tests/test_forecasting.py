@@ -4,7 +4,6 @@ import math
 import unicodedata
 from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from temblor.plans import forecasting
@@ -18,23 +17,25 @@ def region_of(place):
     return None if r in ("", "None") else r
 
 
-def test_rate_forecast_matches_pandas(spark, sf001):
-    got = forecasting.event_rate_forecast(spark, sf001).toPandas()
-    ev = tables.events(spark, sf001).where("event_time is not null").select("place", "event_time").toPandas()
-    ev["event_time"] = pd.to_datetime(ev["event_time"], utc=True)
-    end = ev["event_time"].max()
-    window = ev[(ev["event_time"] > end - timedelta(days=28)) & (ev["event_time"] <= end)].copy()
-    window["region"] = window["place"].map(region_of)
-    window["hod"] = window["event_time"].dt.hour
-    assert len(got) == window["region"].nunique(dropna=False) * 24
-    got["hour_start"] = pd.to_datetime(got["hour_start"], utc=True)
-    for _, row in got.sample(40, random_state=1).iterrows():
-        mine = window[window["region"].isna()] if row["region"] is None else window[window["region"] == row["region"]]
-        hod = row["hour_start"].hour
-        expected = (len(mine[mine["hod"] == hod]) / 28 + len(mine) / (28 * 24)) / 2
-        assert math.isclose(row["expected_events"], expected, rel_tol=1e-9)
-    first = end.floor("h") + timedelta(hours=1)
-    assert got["hour_start"].min() == first and got["hour_start"].max() == first + timedelta(hours=23)
+def test_rate_forecast_beats_a_flat_mean_on_the_last_day(spark, data_root):
+    base = f"{data_root}/sf0.1"
+    ev = tables.events(spark, base).where("event_time is not null").select("place", "event_time", "created_at").toPandas()
+    as_of = (ev["created_at"].max() - timedelta(days=1)).floor("h")
+    got = forecasting.event_rate_forecast(spark, base, as_of=as_of.to_pydatetime()).toPandas()
+    ev["region"], ev["hour"] = ev["place"].map(region_of).fillna(""), ev["event_time"].dt.floor("h")
+    before = ev[ev["event_time"] <= as_of]
+    assert len(got) == before["region"].nunique() * 24
+    assert set(got["hour_start"]) == {as_of + timedelta(hours=k) for k in range(1, 25)}
+
+    seen = ev.groupby(["region", "hour"]).size()
+    keys = list(zip(got["region"].fillna(""), got["hour_start"]))
+    counts = [int(seen.get(k, 0)) for k in keys]
+    flat = len(before) / before["region"].nunique() / ((as_of - before["event_time"].min()) / timedelta(hours=1))
+
+    def loss(rates):  # of a Poisson forecast
+        return sum(r - n * math.log(r) for n, r in zip(counts, rates))
+
+    assert loss(got["expected_events"]) < loss([flat] * len(keys))
 
 
 def log_loss(y, p):
