@@ -17,7 +17,7 @@ def region_of(place):
     return None if r in ("", "None") else r
 
 
-def test_rate_forecast_beats_a_flat_mean_on_the_last_day(spark, data_root):
+def test_rate_forecast_beats_each_regions_flat_mean_on_the_last_day(spark, data_root):
     base = f"{data_root}/sf0.1"
     ev = tables.events(spark, base).where("event_time is not null").select("place", "event_time", "created_at").toPandas()
     as_of = (ev["created_at"].max() - timedelta(days=1)).floor("h")
@@ -30,12 +30,12 @@ def test_rate_forecast_beats_a_flat_mean_on_the_last_day(spark, data_root):
     seen = ev.groupby(["region", "hour"]).size()
     keys = list(zip(got["region"].fillna(""), got["hour_start"]))
     counts = [int(seen.get(k, 0)) for k in keys]
-    flat = len(before) / before["region"].nunique() / ((as_of - before["event_time"].min()) / timedelta(hours=1))
+    flat = before.groupby("region").size() / ((as_of - before["event_time"].min()) / timedelta(hours=1))
 
     def loss(rates):  # of a Poisson forecast
         return sum(r - n * math.log(r) for n, r in zip(counts, rates))
 
-    assert loss(got["expected_events"]) < loss([flat] * len(keys))
+    assert loss(got["expected_events"]) < loss([flat[region] for region, _ in keys])
 
 
 def log_loss(y, p):
