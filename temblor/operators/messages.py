@@ -102,31 +102,8 @@ def quarantine_rows(judged: DataFrame) -> DataFrame:
     return rejected(judged).select("message_id", "arrival_ms", "value", "reject_reason")
 
 
-def _json_number(x: Column) -> Column:
-    """A double as a JSON value: a number, or the strings "NaN" / "Infinity" / "-Infinity"
-    for values JSON numbers cannot hold; SQL NULL stays NULL."""
-    text = (
-        F.when(F.isnan(x), F.lit('"NaN"'))
-        .when(x == float("inf"), F.lit('"Infinity"'))
-        .when(x == float("-inf"), F.lit('"-Infinity"'))
-        .otherwise(x.cast("string"))
-    )
-    return F.parse_json(text)
-
-
 def encode_events(rows: DataFrame) -> DataFrame:
     """Seven-field UTF-8 JSON messages of typed event rows, nulls written as null and NaN
     as the string "NaN"; ``arrival_ms`` is copied."""
-    value = F.to_json(
-        F.struct(
-            F.col("id").alias("id"),
-            _json_number(F.col("magnitude")).alias("magnitude"),
-            F.col("place").alias("place"),
-            F.col("time").alias("time"),
-            _json_number(F.col("longitude")).alias("longitude"),
-            _json_number(F.col("latitude")).alias("latitude"),
-            _json_number(F.col("depth")).alias("depth"),
-        ),
-        {"ignoreNullFields": "false"},
-    )
+    value = F.to_json(F.struct(*MESSAGE_FIELDS), {"ignoreNullFields": "false"})
     return rows.select(F.encode(value, "UTF-8").alias("value"), "arrival_ms")
