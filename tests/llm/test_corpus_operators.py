@@ -162,6 +162,17 @@ def test_main_text_leaves_site_furniture_out(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(9)}
 
 
+def _page_texts(spark, pages):
+    rows = [(i, "http://a.example/x", page) for i, page in enumerate(pages)]
+    return [r.text for r in page_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_copied_pages_keep_their_text(spark):
+    wrapped = "<body><div>Visit {}</div><div class=wrap><article><p>Same story</p></article></div></body>"
+    plain = "<body><div>Same report</div><div>Its second part</div></body>"
+    assert _page_texts(spark, [wrapped.format(i) for i in range(6)] + [plain] * 6) == ["Same story"] * 6 + ["Same report\nIts second part"] * 6
+
+
 def test_preference_examples(spark):
     turns = lambda *t: [{"role": r, "text": x} for r, x in t]
     start = [("user", "Hi"), ("assistant", "Hello")]
