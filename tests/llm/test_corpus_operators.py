@@ -173,6 +173,13 @@ def test_copied_pages_keep_their_text(spark):
     assert _page_texts(spark, [wrapped.format(i) for i in range(6)] + [plain] * 6) == ["Same story"] * 6 + ["Same report\nIts second part"] * 6
 
 
+def test_boxes_of_the_site_inside_articles_are_left_out(spark):
+    boxed = "<body><main><article><h1>Story {}</h1><p>As they say</p><div>Write to <b>our</b> desk</div></article><section>Our shops</section></main></body>"
+    body = "<body><article><h1>Edition {}</h1><div><p>" + "A long report. " * 50 + "</p></div></article></body>"
+    found = _page_texts(spark, [boxed.format(i) for i in range(6)] + [body.format(i) for i in range(6)])
+    assert found[:6] == [f"Story {i}\nAs they say" for i in range(6)] and all(len(t) > 700 for t in found[6:])
+
+
 def test_preference_examples(spark):
     turns = lambda *t: [{"role": r, "text": x} for r, x in t]
     start = [("user", "Hi"), ("assistant", "Hello")]
