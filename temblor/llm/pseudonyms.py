@@ -32,11 +32,15 @@ PATTERNS = (
     r"(?<![\w-])(?:19|20|21)\d\d-\d\d-\d\d(?![\w-])",
     rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\w)",
     r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
-    r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?![\w-])",
     r"(?<!\w)\+\d{8,14}(?!\w)",
 )
 PERSONAL = "|".join(PATTERNS)
+#: Where a card number may stand, in the usual groupings. Candidates may overlap, and the check digit decides.
+CARDS = tuple(
+    rf"(?<!\w)(?<!\d\.)(?=({digits})(?!\w))"
+    for digits in (r"[1-9]\d{3}(?:[ -]\d{4}){3}[ -]\d{3}", r"[1-9]\d{12,18}|[1-9]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})")
+)
 
 
 def _number(key: str, kind: str, parts: Column) -> Column:
@@ -91,7 +95,13 @@ def _refilled(value: Column, digits: Column) -> Column:
 def _card(key: str, value: Column, digits: Column) -> Column:
     payload = _digits(key, "card", digits.substr(F.lit(1), F.length(digits) - 1))
     check = F.pmod(-_luhn_sum(payload, 1), F.lit(10)).cast("string")
-    return F.when(_luhn_sum(digits, 0) % 10 == 0, _refilled(value, F.concat(payload, check))).otherwise(value)
+    return _refilled(value, F.concat(payload, check))
+
+
+def _cards(text: Column) -> Column:
+    """Card numbers in a text that pass their check digit, longer ones first."""
+    found = F.concat(*(F.regexp_extract_all(text, F.lit(p), 1) for p in CARDS))
+    return F.array_distinct(F.filter(found, lambda c: _luhn_sum(F.regexp_replace(c, "[^0-9]", ""), 0) % 10 == 0))
 
 
 def _date(key: str, value: Column) -> Column:
@@ -140,9 +150,15 @@ def pseudonym(key: str) -> Callable[[Column], Column]:
 
 def pseudonymised(text: Column, key: str) -> Column:
     """``text`` with all personal data replaced; null stays null."""
-    between, found = F.split(text, PERSONAL, -1), F.transform(F.regexp_extract_all(text, F.lit(PERSONAL), 0), pseudonym(key))
-    whole = F.array_join(F.zip_with(between, found, lambda t, p: F.concat(t, F.coalesce(p, F.lit("")))), "")
-    return F.when(text.rlike(r"[0-9@]|[=:]\s{0,3}\S{6}"), F.when(text.rlike(PERSONAL), whole).otherwise(text)).otherwise(text)
+
+    def replaced(cards: Column) -> Column:
+        # The text's own card numbers join the patterns, so digits beside a card are never taken for a part of it.
+        pattern = F.when(F.size(cards) > 0, F.concat(F.lit(rf"{PERSONAL}|(?<!\w)(?:"), F.array_join(cards, "|"), F.lit(r")(?!\w)"))).otherwise(PERSONAL)
+        between, found = F.split(text, pattern, -1), F.transform(F.regexp_extract_all(text, pattern, 0), pseudonym(key))
+        whole = F.array_join(F.zip_with(between, found, lambda t, p: F.concat(t, F.coalesce(p, F.lit("")))), "")
+        return F.when((F.size(cards) > 0) | text.rlike(PERSONAL), whole).otherwise(text)
+
+    return F.when(text.rlike(r"[0-9@]|[=:]\s{0,3}\S{6}"), F.transform(F.array(_cards(text)), replaced)[0]).otherwise(text)
 
 
 def without_personal_data(docs: DataFrame, key: str) -> DataFrame:

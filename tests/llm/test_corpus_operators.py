@@ -121,6 +121,20 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [out[i] for i in (2, 4, 9, 10, 11)] == [texts[i] for i in (2, 4, 9, 10, 11)]
 
 
+def _hidden(spark, texts):
+    return [r.text for r in pseudonyms.without_personal_data(_docs(spark, texts), "key").orderBy("doc_id").collect()]
+
+
+def test_numbers_beside_cards_and_phones_do_not_hide_them(spark):
+    # Card and phone numbers are made up for the test.
+    card, phone = "4111 1111 1111 1111", "415-555-1234"
+    texts = [card, phone, f"{card} 12/25", f"{card} 123", f"2021 {card}", f"{phone} 2021", "4111111111111111 123", "3782 822463 10005 9", f"{card} {card}"]
+    out = _hidden(spark, texts)
+    assert out[0] != card and out[1] != phone
+    assert out[2:6] == [f"{out[0]} 12/25", f"{out[0]} 123", f"2021 {out[0]}", f"{out[1]} 2021"] and out[8] == f"{out[0]} {out[0]}"
+    assert out[6] == out[0].replace(" ", "") + " 123" and "10005" not in out[7] and out[7].endswith(" 9")
+
+
 def test_permutation_is_one_to_one(spark):
     x, y = pseudonyms.permuted("key", "test", F.floor(F.col("id") / 9), F.col("id") % 9, F.lit(7), F.lit(9))
     rows = spark.range(63).select((x * 9 + y).alias("to")).collect()
