@@ -2,7 +2,8 @@
 
 Card numbers, phone and social security numbers, IP addresses and dates are validated and
 then permuted by a keyed Feistel network inside their own format: a card number becomes
-another that passes its check digit, a date another date. A permutation gives equal values
+another that passes its check digit, a date another date. A phone number keeps its country code
+and leading zeros, so it has one pseudonym in all layouts. A permutation gives equal values
 equal pseudonyms and different values different ones, so records stay linked across
 documents. E-mail addresses and credentials have no numeric format; a keyed hash stands in
 for them. Everything else in a text stays as it is.
@@ -24,16 +25,29 @@ DAYS = (250, 320)
 
 _CREDENTIAL = r"(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key)\b\s{0,3}[=:]\s{0,3}[\"']?)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+#: What may stand between two digits of a phone number.
+_GAP = r"[ .\u00A0\u202F-]?"
+#: Country codes, and how many digits follow them where that is fixed.
+_COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+_LENGTHS = ((r"45|47|65", "8"), (r"3[34]|41|48|61|351|420", "9"), (r"1|7|44|9[01]", "10"), (r"49", "6,11"), (_COUNTRY, "6,12"))
+_ABROAD = "|".join(rf"(?:{code}){_GAP}(?:\(0\){_GAP})?\(?\d\)?(?:{_GAP}[()]?{_GAP}\d){{{','.join(str(int(n) - 1) for n in count.split(','))}}}" for code, count in _LENGTHS)
 #: What may be personal data, in Java's syntax. Earlier lines win where two could match.
 PATTERNS = (
     _CREDENTIAL + r"[^\s\"']{6,}",
     r"\bAKIA[0-9A-Z]{16}\b",
     r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     r"(?<![\w-])(?:19|20|21)\d\d-\d\d-\d\d(?![\w-])",
+    r"(?<![\w/-])(?<!\d\.)(?:\d\d?\.\d\d?\.|\d\d?/\d\d?/|\d\d?-\d\d?-)(?:19|20|21)\d\d(?!\w|[./-]\d)",
     rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\w)",
     r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
     r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?![\w-])",
     r"(?<!\w)\+\d{8,14}(?!\w)",
+    rf"(?<!\w)(?:\+|00)(?:{_ABROAD})(?!\w)",
+    # French, then German and British, then Spanish numbers without a country code.
+    rf"(?<![\w-])(?<!\d\.)0[1-9](?:{_GAP}\d\d){{4}}(?!\w)",
+    r"(?<![\w.-])(?:\(0[1-9]\d{1,4}\)|0[1-9]\d{1,4}[ /-])[ /-]{0,2}\d(?:[ -]?\d){4,8}(?!\w)",
+    r"(?<![\w.-])01[5-7]\d{8,9}(?!\w)",
+    r"(?<![\w.,-])(?:[6-9]\d\d[ -]\d{3}[ -]\d{3}|[6-9]\d\d(?:[ -]\d\d){3}|[89]\d[ -]\d{3}(?:[ -]\d\d){2})(?![\w-]|,\d|[ .]\d{3}(?!\d))",
 )
 PERSONAL = "|".join(PATTERNS)
 #: Where a card number may stand, in the usual groupings. Candidates may overlap, and the check digit decides.
@@ -104,11 +118,45 @@ def _cards(text: Column) -> Column:
     return F.array_distinct(F.filter(found, lambda c: _luhn_sum(F.regexp_replace(c, "[^0-9]", ""), 0) % 10 == 0))
 
 
-def _date(key: str, value: Column) -> Column:
-    day = F.date_diff(value.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
+def _other_day(key: str, day: Column) -> Column:
+    """Another day, both counted from FIRST_DAY on."""
     x, y = permuted(key, "date", F.floor(day / DAYS[1]), day % DAYS[1], F.lit(DAYS[0]), F.lit(DAYS[1]))
-    other = F.date_add(F.lit(FIRST_DAY).cast("date"), (x * DAYS[1] + y).cast("int")).cast("string")
-    return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), other).otherwise(value)
+    return (x * DAYS[1] + y).cast("int")
+
+
+def _day(date: Column) -> Column:
+    """Days from FIRST_DAY on; null for no date or one out of range."""
+    day = F.date_diff(date.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
+    return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), day)
+
+
+def _date_of(day: Column) -> Column:
+    return F.date_add(F.lit(FIRST_DAY).cast("date"), day)
+
+
+def _date(key: str, value: Column) -> Column:
+    return F.coalesce(_date_of(_other_day(key, _day(value))).cast("string"), value)
+
+
+def _short_date(key: str, value: Column) -> Column:
+    """A date with the year last: day first, or month first where only that is a date."""
+    parts = r"^(\d+)\D(\d+)\D(\d+)$"
+    by_day, by_month = (_day(F.regexp_replace(value, parts, order)) for order in ("$3-$2-$1", "$3-$1-$2"))
+    # Month first is certain only after the 12th, so such a date moves on until it is one again.
+    later = lambda d, _: F.when(F.dayofmonth(_date_of(d)) > 12, d).otherwise(_other_day(key, d))
+    moved = F.aggregate(F.sequence(F.lit(1), F.lit(64)), _other_day(key, by_month), later)
+    mark = F.regexp_extract(value, r"\D", 0)
+
+    def put(day: Column, *order: Callable[[Column], Column]) -> Column:
+        padded = lambda n: F.when(F.length(value) == 10, F.lpad(n.cast("string"), 2, "0")).otherwise(n.cast("string"))
+        date = _date_of(day)
+        return F.array_join(F.array(*(F.concat(padded(part(date)), mark) for part in order), F.year(date).cast("string")), "")
+
+    return (
+        F.when(by_day.isNotNull(), put(_other_day(key, by_day), F.dayofmonth, F.month))
+        .when(by_month.isNotNull(), put(moved, F.month, F.dayofmonth))
+        .otherwise(value)
+    )
 
 
 def _address(key: str, value: Column) -> Column:
@@ -122,10 +170,14 @@ def _tag(key: str, kind: str, value: Column) -> Column:
 
 
 def _phone(key: str, value: Column, digits: Column) -> Column:
-    """The last ten digits change, or fewer where the number is shorter; a country code before them stays."""
-    national = F.least(F.length(digits), F.lit(10))
-    code = digits.substr(F.lit(1), F.length(digits) - national)
-    return _refilled(value, F.concat(code, _digits(key, "phone", digits.substr(F.length(digits) - national + 1, national))))
+    """Country code and leading zeros stay; the digits after them become others that don't begin with a zero."""
+    kept = F.regexp_replace(F.regexp_extract(value, rf"^(?:(?:\+|00){_COUNTRY})?[^0-9]*(?:0[^0-9]*)*", 0), "[^0-9]", "")
+    rest = digits.substr(F.length(kept) + 1, F.length(digits))
+    half = F.floor(F.length(rest) / 2).cast("int")
+    lead = F.length(rest) - half
+    least = F.pow(F.lit(10), lead - 1).cast("long")
+    a, b = permuted(key, "phone", rest.substr(F.lit(1), lead).cast("long") - least, rest.substr(lead + 1, half), least * 9, F.pow(F.lit(10), half))
+    return F.when(F.length(rest) < 2, value).otherwise(_refilled(value, F.concat(kept, (a + least).cast("string"), F.lpad(b.cast("string"), half, F.lit("0")))))
 
 
 def pseudonym(key: str) -> Callable[[Column], Column]:
@@ -139,9 +191,10 @@ def pseudonym(key: str) -> Callable[[Column], Column]:
             .when(value.startswith("AKIA"), F.concat(F.lit("secret-"), _tag(key, "credential", value)))
             .when(value.contains("@"), F.concat(F.lit("user-"), _tag(key, "mail", F.lower(value)), F.lit("@mail.invalid")))
             .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), _date(key, value))
-            .when(value.rlike(r"^\d+(?:\.\d+){3}$"), _address(key, value))
+            .when(value.rlike(r"^\d\d?([./-])\d\d?\1\d{4}$"), _short_date(key, value))
+            .when(value.rlike(rf"^(?:{_OCTET}\.){{3}}{_OCTET}$"), _address(key, value))
             .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), _refilled(value, _digits(key, "ssn", digits)))
-            .when(value.rlike(r"^\d(?:[ -]?\d){12,18}$"), _card(key, value, digits))
+            .when(value.rlike(r"^[1-9](?:[ -]?\d){12,18}$"), _card(key, value, digits))
             .otherwise(_phone(key, value, digits))
         )
 

@@ -135,6 +135,22 @@ def test_numbers_beside_cards_and_phones_do_not_hide_them(spark):
     assert out[6] == out[0].replace(" ", "") + " 123" and "10005" not in out[7] and out[7].endswith(" 9")
 
 
+def test_phones_and_dates_of_other_countries(spark):
+    # Phone numbers and dates are made up for the test.
+    phones = ["+33 6 12 34 56 78", "06 12 34 56 78", "+33612345678", "+49 30 1234567", "030 1234567", "+44 20 7946 0958", "+49 (0)30 1234567", "0171/1234567", "612 345 678", "+34 612 345 678", "+351 912 345 678"]
+    dates = ["12.03.1984", "03/12/1984", "12/25/1984", "3.2.1984", "1984-03-12"]
+    values = phones + dates
+    out = _hidden(spark, [f"see {v} 2021" for v in values] + ["on 31.02.1984, 1.234.567 or 12.5"])
+    new = {v: re.fullmatch(r"see (.*) 2021", t)[1] for v, t in zip(values, out)}
+    assert all(a != b for a, b in new.items())
+    assert all(re.sub(r"\d", "9", a) == re.sub(r"\d", "9", b) for a, b in new.items() if a != "3.2.1984")
+    digits = {v: re.sub(r"\D", "", t) for v, t in new.items()}
+    assert digits[phones[0]] == digits[phones[2]] == "33" + digits[phones[1]][1:] and digits[phones[3]] == "49" + digits[phones[4]][1:]
+    assert digits[phones[6]] == "490" + digits[phones[3]][2:] and digits[phones[9]] == "34" + digits[phones[8]]
+    year, month, day = new["1984-03-12"].split("-")
+    assert new["12.03.1984"] == f"{day}.{month}.{year}" and int(new["12/25/1984"][3:5]) > 12 and out[-1] == "on 31.02.1984, 1.234.567 or 12.5"
+
+
 def test_permutation_is_one_to_one(spark):
     x, y = pseudonyms.permuted("key", "test", F.floor(F.col("id") / 9), F.col("id") % 9, F.lit(7), F.lit(9))
     rows = spark.range(63).select((x * 9 + y).alias("to")).collect()
