@@ -2,7 +2,9 @@
 
 A spot signature is a very common word together with the next two words that are not common.
 Common words stand everywhere in prose, but rarely in menus and lists, and edits elsewhere in
-a text leave a signature as it is. A text's fingerprint is the set of its signatures' hashes.
+a text leave a signature as it is. Where common words are missing, as in other languages, words
+whose hash falls in a fixed share of values stand in for them. A text's fingerprint is the set of
+its signatures' hashes.
 Fingerprints are dealt into partitions by the size of their set, such that only sets of the
 same or neighbouring partitions can be alike at all, and only those are compared.
 """
@@ -24,6 +26,10 @@ ANCHORS = (
     "como el en es los que una y"
 ).split()
 
+#: In so many words without an anchor, about one word in SHARE is taken for one by its hash.
+STRETCH = 12
+SHARE = 4
+
 #: Likeness below this counts as none.
 LEAST = 0.05
 #: Documents of neighbouring doc_id that are put in order together, and how many such ranges there are at most.
@@ -32,6 +38,10 @@ MOST_RANGES = 10_000
 
 _ANCHOR = f"(?:{'|'.join(sorted(ANCHORS))})"
 _SPOT = rf"(?<![^ ])(?=({_ANCHOR} (?:{_ANCHOR} )*+[^ ]++ (?:{_ANCHOR} )*+[^ ]++))"
+#: Three words or more without an anchor between them.
+_PLAIN = rf"(?<![^ ])(?:(?!{_ANCHOR}(?: |$))[^ ]++(?: |$)){{3,}}+"
+#: Scripts that put no spaces between words: each character counts as a word.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 
 
 def _once(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -39,17 +49,36 @@ def _once(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), then)[0]
 
 
+def _chosen(stretch: Column) -> Column:
+    """Chains of three words that begin with a word chosen by its hash; at least one."""
+
+    def chains(words: Column) -> Column:
+        chain = lambda i: F.struct(F.crc32(F.get(words, i)).alias("hash"), F.array_join(F.slice(words, i + 1, 3), " ").alias("words"))
+        return F.transform(F.sequence(F.lit(0), F.size(words) - 3), chain)
+
+    def chosen(all_: Column) -> Column:
+        return _once(F.array_min(all_)["hash"], lambda least: F.filter(all_, lambda c: (c["hash"] % SHARE == 0) | (c["hash"] == least)))
+
+    return F.transform(_once(_once(F.split(F.trim(stretch), " "), chains), chosen), lambda c: c["words"])
+
+
 def signatures(text: Column) -> Column:
     """Sorted distinct hashes of a text's spot signatures.
 
-    A text without any has the hash of all its words as its only element, and so has a null or empty one.
+    A text too short for any has the hash of all its words as its only element, and so has a null or empty one.
     """
 
     def chains(words: Column) -> Column:
-        spots = F.array_join(F.regexp_extract_all(words, F.lit(_SPOT), 1), "\n")
-        return _once(spots, lambda s: F.when(s != "", F.split(F.regexp_replace(s, f" {_ANCHOR}(?= )", ""), "\n")).otherwise(F.array(words)))
+        joined = F.array_join(F.regexp_extract_all(words, F.lit(_SPOT), 1), "\n")
+        spots = _once(joined, lambda s: F.when(s != "", F.split(F.regexp_replace(s, f" {_ANCHOR}(?= )", ""), "\n")).otherwise(F.array().cast("array<string>")))
+        return _once(spots, lambda found: with_chosen(words, found))
+
+    def with_chosen(words: Column, spots: Column) -> Column:
+        long = lambda s: (F.size(spots) == 0) | (F.length(F.trim(s)) - F.length(F.replace(F.trim(s), F.lit(" "), F.lit(""))) >= STRETCH - 1)
+        plain = F.filter(F.regexp_extract_all(words, F.lit(_PLAIN), 0), long)
+        return _once(F.concat(spots, F.flatten(F.transform(plain, _chosen))), lambda c: F.when(F.size(c) > 0, c).otherwise(F.array(words)))
 
-    words = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
+    words = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), rf"[^\p{{L}}\p{{N}}]+|(?<=[{_UNSPACED}])", " "))
     return F.sort_array(F.array_distinct(F.transform(_once(words, chains), lambda s: F.crc32(s))))
 
 

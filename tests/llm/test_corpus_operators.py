@@ -168,6 +168,15 @@ def test_fingerprints(spark):
     assert rows[len(texts) - 2].fingerprint == rows[len(texts) - 1].fingerprint and rows[len(texts) - 2].near_next == 1
 
 
+def test_texts_without_common_words_survive_an_edit(spark):
+    rng = random.Random(5)
+    russian = " ".join("".join(rng.choice("бвгдежзик") for _ in range(5)) for _ in range(120))
+    chinese = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(200))
+    english = "The cat sat on the old mat and it was a very fine day for the whole village of cats. " * 12
+    rows = spot_signatures.edit_robustness(_docs(spark, [russian, english, chinese, english])).orderBy("doc_id").collect()
+    assert rows[0].near_edited > 0.4 and rows[2].near_edited > 0.4 and rows[0].near_next == rows[2].near_next == 0
+
+
 def test_archives_round_trip(spark, scratch):
     html = ["<p>" + "long page " * 200, "short", None, "", "WARC/1.1\r\n\r\n", "é" * 600]
     pages = [(i, f"http://a.example/{i}\r\n", html[i % 6]) for i in range(18)]
