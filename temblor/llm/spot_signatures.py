@@ -5,8 +5,8 @@ Common words stand everywhere in prose, but rarely in menus and lists, and edits
 a text leave a signature as it is. Where common words are missing, as in other languages, words
 whose hash falls in a fixed share of values stand in for them. A text's fingerprint is the set of
 its signatures' hashes.
-Fingerprints are dealt into partitions by the size of their set, such that only sets of the
-same or neighbouring partitions can be alike at all, and only those are compared.
+Only given pairs are compared: each text with its edited version and with the next document.
+Pairs whose sets differ too much in size count as unlike without a comparison.
 """
 
 from __future__ import annotations
