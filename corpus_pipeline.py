@@ -28,14 +28,23 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id.
+    """One document of each group of near duplicates: the one with the smallest doc_id, nulls last.
 
-    Rows that repeat both id and text count as one document. Texts without words are no duplicates.
+    Rows are told apart by id and text, so an id may stand for several texts. Of rows that repeat
+    both, one stays. Texts without words are no duplicates.
     """
     configure(spark)
-    groups = jaccard_join.link_documents(docs)
-    dropped = written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "one-of-each")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = jaccard_join.link_rows(docs).where("n > 0").groupBy("label", "row_key").agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    rows = written(rows, "one-of-each")
+    firsts = rows.groupBy("label").agg(F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    changed = rows.join(firsts, "label").select("row_key", (F.col("row_key") == F.col("first")).alias("kept"), "n").where("not kept or n > 1")
+    changed = written(changed, "one-of-each")
+    keyed = docs.withColumn("row_key", jaccard_join.row_key())
+    single = keyed.join(changed, "row_key", "left_anti").select(docs.columns)
+    repeated = changed.where("kept")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns))
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

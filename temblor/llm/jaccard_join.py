@@ -271,6 +271,11 @@ def _with_partners(members: DataFrame, samples: DataFrame, percent: int) -> Data
     return members.join(found.distinct(), ["hub", "set_id"])
 
 
+def row_key() -> Column:
+    """Key of a row by its doc_id and text; either may be null."""
+    return F.xxhash64("doc_id", "text")
+
+
 def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) by links between texts alike.
 
@@ -280,7 +285,16 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     doc_id. Rows that repeat a doc_id each keep a row. Rows without doc_id are grouped too, and
     have a null component only if no doc_id is in reach. An empty table gives an empty one.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    labelled = link_rows(docs, words, percent)
+    smallest = labelled.where("n > 0").groupBy(F.col("label").alias("of")).agg(F.min("doc_id").alias("component_id"))
+    return labelled.join(smallest, F.col("label") == F.col("of"), "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+    )
+
+
+def link_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """A row per given row: doc_id, row_key, n (its number of shingles) and label, which texts linked with each other share."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row_key().alias("row_key"))
     described = _described(docs, words)
     rows = described.where("part is null").drop("part", "counters", "sample")
     postings = _postings(docs, words, percent, _frequencies(described))
@@ -303,11 +317,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     labels = first.join(second.select(F.col("id").alias("component"), F.col("component").alias("last")), "component", "full")
     labels = labels.select(F.coalesce("id", "component").alias("set_id"), F.coalesce("last", "component").alias("label"))
-    labelled = rows.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-    smallest = labelled.where("n > 0").groupBy(F.col("label").alias("of")).agg(F.min("doc_id").alias("component_id"))
-    return labelled.join(smallest, F.col("label") == F.col("of"), "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
-    )
+    return rows.join(labels, "set_id", "left").select("doc_id", "row_key", "n", F.coalesce("label", "set_id").alias("label"))
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from temblor.llm import bpe, decontamination, jaccard_join, page_text, preferences, pseudonyms, quality, shards, spot_signatures, warc
 
 ODD = [None, "", " \n\t ", "word", "two words", "é ü 漢字 🙂 don't", "x" * 5000, "a b c " * 3000]
@@ -61,6 +62,13 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     assert jaccard_join.link_documents(_empty(spark)).count() == 0
 
 
+def test_one_of_each_group_stays(spark, scratch):
+    one, other, third = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(1, one), (2, one + " more"), (2, other), (None, one), (3, third), (3, third), (None, None), (None, "")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, one), (2, other), (3, third), (None, None), (None, "")])
+
+
 def test_tokens_equal_the_whole_text_encoding(spark):
     rng = random.Random(2)
     texts = ODD + ["".join(rng.choice(["a", "re", "'", " ", "  ", "\n", "9", "!?", "é", "漢", "'ll"]) for _ in range(6000)) for _ in range(12)]
