@@ -25,24 +25,25 @@ FOUND = "struct<n_words:bigint,spans:array<struct<start:bigint,end:bigint>>,item
 
 
 class WindowIndex:
-    """The distinct windows of some benchmark items, by their rarest word."""
+    """The windows of some benchmark items, sorted by their rarest word. It takes a few numbers for each word."""
 
     def __init__(self, items: list[tuple[int, str | None]], window: int = WINDOW):
-        words, first = hash_words([text for _, text in items], ALPHANUMERIC)
-        vocabulary, counts = np.unique(words, return_counts=True)
-        frequency = dict(zip(vocabulary.tolist(), counts.tolist()))
-        owners: dict[tuple[int, ...], set[int]] = {}
-        for (item, _), a, b in zip(items, first[:-1], first[1:]):
-            for at in range(a, max(a + 1, b - window + 1)) if b > a else ():
-                owners.setdefault(tuple(words[at : min(b, at + window)].tolist()), set()).add(item)
-        rows = sorted((min((frequency[w], w, j) for j, w in enumerate(key))[1:], key) for key in owners)
-        self.rare = np.array([r[0][0] for r in rows], np.uint64)
-        self.offset = np.array([r[0][1] for r in rows], np.int64)
-        self.length = np.array([len(r[1]) for r in rows], np.int64)
-        self.words = np.zeros((len(rows), window), np.uint64)
-        for row, (_, key) in zip(self.words, rows):
-            row[: len(key)] = key
-        self.items = [owners[key] for _, key in rows]
+        self.items = np.array([item for item, _ in items], np.int64)
+        self.words, first = hash_words([text for _, text in items], ALPHANUMERIC)
+        n_words = np.diff(first)
+        length = np.minimum(n_words, window)
+        times = np.where(n_words > 0, n_words - length + 1, 0)
+        item = np.repeat(np.arange(len(items)), times)
+        start = np.arange(len(item)) - np.repeat(np.cumsum(times) - times, times) + first[item]
+        _, word, counts = np.unique(self.words, return_inverse=True, return_counts=True)
+        offset = np.zeros(len(item), np.int64)
+        for j in range(1, window):
+            inside = j < length[item]
+            rarer = counts[word[np.where(inside, start + j, start)]] < counts[word[start + offset]]
+            offset[inside & rarer] = j
+        order = np.argsort(self.words[start + offset], kind="stable")
+        self.item, self.start, self.offset, self.length = item[order], start[order], offset[order], length[item[order]]
+        self.rare = self.words[self.start + self.offset]
         self.seen = np.zeros(1 << 16, bool)
         self.seen[self.rare & np.uint64(0xFFFF)] = True
 
@@ -56,9 +57,9 @@ class WindowIndex:
         doc, start = np.searchsorted(first, at, "right") - 1, at - self.offset[window]
         fits = (start >= first[doc]) & (start + self.length[window] <= first[doc + 1])
         doc, start, window = doc[fits], start[fits], window[fits]
-        for j in range(self.words.shape[1]):
+        for j in range(int(self.length.max(initial=0))):
             inside = j < self.length[window]
-            same = ~inside | (words[np.where(inside, start + j, 0)] == self.words[window, j])
+            same = ~inside | (words[np.where(inside, start + j, 0)] == self.words[np.where(inside, self.start[window] + j, 0)])
             doc, start, window = doc[same], start[same], window[same]
         return doc, start, window
 
@@ -73,7 +74,7 @@ def _passages(index: WindowIndex, texts: list[str | None], before: list) -> list
         for d, s, w in zip(doc.tolist(), start.tolist(), window.tolist()):
             spans, items = hits.setdefault(d, ([], set()))
             spans.append((s - int(first[d]), s - int(first[d]) + int(index.length[w])))
-            items |= index.items[w]
+            items.add(int(index.items[index.item[w]]))
         for d, earlier in enumerate(before[portion]):
             spans, items = hits.get(d, ([], set()))
             if earlier is not None:

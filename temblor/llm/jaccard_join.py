@@ -56,18 +56,19 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
-            sets = list(shingle_sets(batch.column("text").to_pylist(), words))
-            if sets:
-                counters += np.bincount(np.concatenate(sets) % np.uint64(COUNTERS), minlength=COUNTERS).astype(np.uint32)
+            rows = []
+            for s in shingle_sets(batch.column("text").to_pylist(), words):
+                np.add.at(counters, s % np.uint64(COUNTERS), 1)
+                rows.append((len(s), _set_id(s), _sample(s).tobytes()))
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": batch.column("doc_id"),
                     "row_key": batch.column("row_key"),
-                    "n": pa.array([len(s) for s in sets], pa.int64()),
-                    "set_id": pa.array([_set_id(s) for s in sets], pa.int64()),
-                    "sample": pa.array([_sample(s).tobytes() for s in sets], pa.binary()),
-                    "part": pa.nulls(len(sets), pa.int32()),
-                    "counters": pa.nulls(len(sets), pa.binary()),
+                    "n": pa.array([r[0] for r in rows], pa.int64()),
+                    "set_id": pa.array([r[1] for r in rows], pa.int64()),
+                    "sample": pa.array([r[2] for r in rows], pa.binary()),
+                    "part": pa.nulls(len(rows), pa.int32()),
+                    "counters": pa.nulls(len(rows), pa.binary()),
                 }
             )
         parts = [(k, zlib.compress(x.tobytes(), 1)) for k, x in enumerate(np.split(counters, COUNTERS // PART)) if x.any()]
@@ -91,7 +92,7 @@ def _sample(shingles: np.ndarray) -> np.ndarray:
 
 
 def _frequencies(described: DataFrame) -> np.ndarray:
-    """The counters of all tasks together; their number is fixed."""
+    """How common each counter's shingles are in all texts, from 0 to 65,535 on a logarithmic scale."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -106,12 +107,12 @@ def _frequencies(described: DataFrame) -> np.ndarray:
     total = np.zeros(COUNTERS, np.int64)
     for row in parts.repartition(COUNTERS // PART, "part").mapInArrow(add, "part int, counters binary").collect():
         total[row.part * PART : (row.part + 1) * PART] = np.frombuffer(row.counters, np.int64)
-    return total
+    return (np.log2(total + 1) * 1024).astype(np.uint16)
 
 
 def _postings(docs: DataFrame, words: int, percent: int, frequencies: np.ndarray) -> DataFrame:
     """(shingle, set_id, n) for the rarest shingles of each text, enough to share one with any text alike."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequencies)
+    shared = docs.sparkSession.sparkContext.broadcast(frequencies)  # a fixed size
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies in the same task count once

@@ -11,6 +11,7 @@ for them. Everything else in a text stays as it is.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -224,7 +225,7 @@ def without_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return docs.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
-def private_documents(spark: SparkSession, base_dir: str, key: str = "corpus") -> DataFrame:
-    """All documents with personal data replaced."""
+def private_documents(spark: SparkSession, base_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with personal data replaced. Without a key, a random one that nobody keeps links values within this run."""
     configure(spark)
-    return without_personal_data(spark.read.parquet(table_path(base_dir, "documents")), key)
+    return without_personal_data(spark.read.parquet(table_path(base_dir, "documents")), key or secrets.token_hex(16))

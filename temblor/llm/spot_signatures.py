@@ -1,12 +1,12 @@
 """Document fingerprints from spot signatures.
 
-A spot signature is a very common word together with the next two words that are not common.
+A spot signature is a very common word together with the next two words that are not common. Of
+several common words in a row, the last one counts.
 Common words stand everywhere in prose, but rarely in menus and lists, and edits elsewhere in
 a text leave a signature as it is. Where common words are missing, as in other languages, words
 whose hash falls in a fixed share of values stand in for them. A text's fingerprint is the set of
 its signatures' hashes.
 Only given pairs are compared: each text with its edited version and with the next document.
-Pairs whose sets differ too much in size count as unlike without a comparison.
 """
 
 from __future__ import annotations
@@ -30,14 +30,12 @@ ANCHORS = (
 STRETCH = 12
 SHARE = 4
 
-#: Likeness below this counts as none.
-LEAST = 0.05
 #: Documents of neighbouring doc_id that are put in order together, and how many such ranges there are at most.
 RANGE_ROWS = 1000
 MOST_RANGES = 10_000
 
 _ANCHOR = f"(?:{'|'.join(sorted(ANCHORS))})"
-_SPOT = rf"(?<![^ ])(?=({_ANCHOR} (?:{_ANCHOR} )*+[^ ]++ (?:{_ANCHOR} )*+[^ ]++))"
+_SPOT = rf"(?<![^ ])(?=({_ANCHOR} (?!{_ANCHOR} )[^ ]++ (?:{_ANCHOR} )*+[^ ]++))"
 #: Three words or more without an anchor between them.
 _PLAIN = rf"(?<![^ ])(?:(?!{_ANCHOR}(?: |$))[^ ]++(?: |$)){{3,}}+"
 #: Scripts that put no spaces between words: each character counts as a word.
@@ -87,17 +85,10 @@ def fingerprint(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
 
 
-def size_partition(hashes: Column, least: float = LEAST) -> Column:
-    """Partition of a set by its size. Sets two partitions apart have a likeness below ``least``."""
-    return F.floor(F.log(1 / least, F.size(hashes)))
-
-
-def likeness(a: Column, b: Column, least: float = LEAST) -> Column:
-    """Jaccard likeness of two signature sets; 0 without comparing where their sizes rule out ``least``."""
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard likeness of two signature sets."""
     both = F.size(F.array_intersect(a, b))
-    near = F.abs(size_partition(a, least) - size_partition(b, least)) <= 1
-    fits = F.least(F.size(a), F.size(b)) >= least * F.greatest(F.size(a), F.size(b))
-    return F.when(near & fits, both / (F.size(a) + F.size(b) - both)).otherwise(0.0)
+    return both / (F.size(a) + F.size(b) - both)
 
 
 def with_next(docs: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
     return mixed(total + np.uint64(length))
 
 
-def portions(texts: list[str | None], characters: int = 1 << 22) -> Iterator[slice]:
+def portions(texts: list[str | None], characters: int = 1 << 20) -> Iterator[slice]:
     """Slices of ``texts`` that hold about so many characters, or one longer text, each."""
     start = size = 0
     for i, text in enumerate(texts):
