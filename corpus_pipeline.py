@@ -7,6 +7,7 @@ failed run can go on from the last folder and no stage repeats another's work.
 from __future__ import annotations
 
 import os
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,20 @@ from temblor.config import configure, run_dir, table_path
 from temblor.llm import bpe, decontamination, jaccard_join, pseudonyms, quality
 from temblor.sources.storage import written
 
-#: Key of the pseudonyms: set CORPUS_PSEUDONYM_KEY to a secret of your own for real data.
-PSEUDONYM_KEY = os.environ.get("CORPUS_PSEUDONYM_KEY", "corpus")
+#: Secret key of the pseudonyms. Without one, each run makes its own and forgets it: values stay linked within the run only.
+PSEUDONYM_KEY = os.environ.get("CORPUS_PSEUDONYM_KEY")
+
+
+def _kept_whole(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and the whole given row as ``row``, so that no column of a stage can replace a given one."""
+    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     configure(spark)
     model = quality.train(docs, spark.read.parquet(table_path(base_dir, "labels")))
-    return quality.scored(docs, model).where("score >= 0.5").drop("score")
+    return quality.scored(_kept_whole(docs), model).where("score >= 0.5").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -39,25 +45,25 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
     firsts = rows.groupBy("label").agg(F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
     changed = rows.join(firsts, "label").select("row_key", (F.col("row_key") == F.col("first")).alias("kept"), "n").where("not kept or n > 1")
     changed = written(changed, "one-of-each")
-    keyed = docs.withColumn("row_key", jaccard_join.row_key())
-    single = keyed.join(changed, "row_key", "left_anti").select(docs.columns)
+    keyed = _kept_whole(docs).select("row", jaccard_join.row_key().alias("row_key"))
+    single = keyed.join(changed, "row_key", "left_anti").select("row.*")
     repeated = changed.where("kept")
     if repeated.isEmpty():
         return single
-    return single.unionByName(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns))
+    return single.unionByName(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*"))
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
     configure(spark)
-    found = decontamination.with_passages(docs, spark.read.parquet(table_path(base_dir, "benchmark")))
-    return found.where(F.size("passages.spans") == 0).drop("passages")
+    found = decontamination.with_passages(_kept_whole(docs), spark.read.parquet(table_path(base_dir, "benchmark")))
+    return found.where(F.size("passages.spans") == 0).select("row.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents, with pseudonyms for personal data."""
     configure(spark)
-    return pseudonyms.without_personal_data(docs, PSEUDONYM_KEY)
+    return pseudonyms.without_personal_data(docs, PSEUDONYM_KEY or secrets.token_hex(16))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -22,6 +22,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Texts can be long; smaller batches keep Python workers small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
     # JSON objects may repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
