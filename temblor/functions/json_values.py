@@ -21,6 +21,30 @@ MAX_EPOCH_MS = 253402300799999
 NUMBER = r"^\s*(?:[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN|[+-]?Infinity)\s*$"
 
 
+#: Marks a string that was a bare number; see :func:`keep_numbers`.
+MARK = "\x01"
+
+
+def keep_numbers(text: Column, key: str) -> Column:
+    """JSON text in which bare numbers under ``key``, at any depth, are marked strings, so that parsing keeps
+    their digits: ``10.0``, ``1.50`` and ``1e5`` stay as written. Read them with :func:`written` or :func:`unmarked`."""
+    number = r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])"
+    # A quote inside a string has a backslash before it, so only whole keys match.
+    return F.regexp_replace(text, rf'(?<!\\)("{key}"\s*:\s*){number}', r'$1"\\u0001$2"')
+
+
+def written(value: Column) -> Column:
+    """A value as text, a marked number with its digits as written."""
+    text = as_text(value)
+    return F.when(text.startswith(MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def unmarked(value: Column) -> Column:
+    """A value with its JSON type: a marked number is a number again."""
+    text = as_text(value)
+    return F.when(text.startswith(MARK), F.try_parse_json(F.substr(text, F.lit(2)))).otherwise(value)
+
+
 def field(variant: Column, path: str) -> Column:
     """The VARIANT at ``path``; SQL NULL when absent, a variant null for JSON null."""
     return F.try_variant_get(variant, path, "variant")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json_values import as_number, as_text, field, json_object, truncated_millis
+from ..functions.json_values import as_number, as_text, field, json_object, keep_numbers, truncated_millis, written
 from ..functions.text import code_points
 from ..schemas import MAX_ID_CHARS, MAX_PLACE_CHARS, MESSAGE_FIELDS
 
@@ -28,13 +28,6 @@ REJECT_REASONS = (
 TYPED_FIELDS = MESSAGE_FIELDS + ["event_time"]
 
 
-def _id_text(value: Column) -> Column:
-    """An id as text. A bare number with a fraction or an exponent keeps its digits as written."""
-    written = F.regexp_extract("_text", r'"id"\s*:\s*(-?\d[\d.eE+-]*)', 1)
-    rewritten = F.schema_of_variant(value).rlike("^(?:DECIMAL|DOUBLE|FLOAT)") & (written != "")
-    return F.when(rewritten, written).otherwise(as_text(value))
-
-
 def judge_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``reject_reason`` and the typed fields id, magnitude, place, time, longitude,
     latitude, depth and event_time to every row of ``messages``.
@@ -49,12 +42,12 @@ def judge_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     copying the parse and every check into itself.
     """
     text = F.try_validate_utf8(F.col(value_col).cast("string"))
-    parsed = F.array(F.struct(text.alias("_text"), json_object(text).alias("_doc")))
+    parsed = F.array(F.struct(json_object(keep_numbers(text, "id")).alias("_doc")))
     df = messages.select("*", F.inline(parsed))
     v = {k: field(F.col("_doc"), f"$.{k}") for k in MESSAGE_FIELDS}
     df = df.select(
         "*",
-        _id_text(v["id"]).alias("_id"),
+        written(v["id"]).alias("_id"),
         as_number(v["magnitude"]).alias("_magnitude"),
         as_text(v["place"]).alias("_place"),
         truncated_millis(as_number(v["time"])).alias("_time"),

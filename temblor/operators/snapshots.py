@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json_values import as_number, as_text, field, json_object, truncated_long
+from ..functions.json_values import as_number, as_text, field, json_object, keep_numbers, truncated_long, unmarked, written
 from ..functions.timefmt import epoch_ms
 
 OK = "ok"
@@ -27,7 +27,7 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     no_features (no ``features`` array), else ok.
     """
     # Both steps come out of generators, below which no filter is pushed: each body is parsed once.
-    parsed = snapshots.select("*", F.inline(F.array(F.struct(json_object(F.col("body")).alias("_doc")))))
+    parsed = snapshots.select("*", F.inline(F.array(F.struct(json_object(keep_numbers(F.col("body"), "id")).alias("_doc")))))
     features = F.try_variant_get(F.col("_doc"), "$.features", "array<variant>")
     declared = as_number(field(F.col("_doc"), "$.metadata.count")).try_cast("int")
     found = F.struct(F.col("_doc").isNotNull().alias("_is_object"), features.alias("features"), declared.alias("declared_count"))
@@ -72,7 +72,8 @@ def archive_rows(parsed: DataFrame) -> DataFrame:
 
 def explode_features(parsed: DataFrame) -> DataFrame:
     """One row per feature of each ok snapshot, with its 0-based ``position`` and the
-    seven message fields still as VARIANT (SQL NULL when a key or element is missing)."""
+    seven message fields still as VARIANT (SQL NULL when a key or element is missing). An id that
+    is a bare number is a marked string, which keeps its digits."""
     rows = parsed.where(F.col("outcome") == OK).select(
         "fetch_id", "feed", "fetched_at", F.posexplode("features").alias("position", "feature")
     )
@@ -101,7 +102,7 @@ def typed_features(features: DataFrame) -> DataFrame:
         "fetch_id",
         "position",
         "fetched_at",
-        as_text(F.col("v_id")).alias("id"),
+        written(F.col("v_id")).alias("id"),
         as_number(F.col("v_magnitude")).alias("magnitude"),
         as_text(F.col("v_place")).alias("place"),
         truncated_long(as_number(F.col("v_time"))).alias("time"),
@@ -116,7 +117,7 @@ def feature_messages(features: DataFrame) -> DataFrame:
     missing ones are written as null. ``arrival_ms`` is the fetch time."""
     value = F.to_json(
         F.struct(
-            F.col("v_id").alias("id"),
+            unmarked(F.col("v_id")).alias("id"),
             F.col("v_magnitude").alias("magnitude"),
             F.col("v_place").alias("place"),
             F.col("v_time").alias("time"),

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..config import as_of_column, configure, run_dir
+from ..config import as_of_column, configure, resolve_as_of, run_dir
 from ..operators import messages as msg
 from ..operators import snapshots as snap
 from ..operators.survivors import ORDER_TAIL, ascending_nulls_last, first_per_key
@@ -67,10 +67,15 @@ def snapshot_to_messages(spark: SparkSession, base_dir: str, stores_root: str |
 
 def snapshot_archive(spark: SparkSession, base_dir: str, stores_root: str | None = None) -> DataFrame:
     """Archive every fetch with status 200 and a JSON object body, unparsed, under its
-    snapshot name; names already archived are not written again. Returns the archive."""
+    snapshot name; names already archived are not written again. Returns the archive; the stores' ``counts``
+    keep how many fetches were read, had failed and were archived."""
     configure(spark)
     stores = Stores(stores_root or run_dir(spark, "snapshot_archive"))
-    archive_new(spark, stores, parsed_snapshots(spark, base_dir), f"archive-{uuid.uuid4().hex[:8]}")
+    tag, parsed = f"archive-{uuid.uuid4().hex[:8]}", parsed_snapshots(spark, base_dir)
+    outcomes = {row["outcome"]: row["count"] for row in parsed.groupBy("outcome").count().collect()}
+    counts = {"fetched": sum(outcomes.values()), "failed": sum(outcomes.get(o, 0) for o in (snap.HTTP_ERROR, snap.NOT_JSON))}
+    counts["archived"] = archive_new(spark, stores, parsed, tag).count()
+    stores.record(spark, tag, resolve_as_of(None), counts)
     return stores.archive.read(spark)
 
 

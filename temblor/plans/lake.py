@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import as_of_column, configure, run_dir
+from ..config import as_of_column, configure, resolve_as_of, run_dir
 from ..functions.timefmt import epoch_ms
 from ..operators import messages as msg
 from ..operators.serving import limit_violation, stage, within_limits
@@ -46,13 +46,16 @@ WHERE rn = 1
 """
 
 
-def lake_to_staging(spark: SparkSession, base_dir: str, staging_path: str | None = None) -> DataFrame:
+def lake_to_staging(spark: SparkSession, base_dir: str, stores_root: str | None = None) -> DataFrame:
     """Read the whole lake, keep one row per id (earliest delivery) and replace the
-    staging table with the seven serving columns. Returns the staged rows."""
+    staging table with the seven serving columns. Returns the staged rows; the stores'
+    ``counts`` keep how many were read and staged."""
     configure(spark)
-    staging_path = staging_path or f"{run_dir(spark, 'lake_to_staging')}/staging"
-    replace_staging(stage(tables.lake(spark, base_dir)), staging_path)
-    return read_staging(spark, staging_path)
+    stores = Stores(stores_root or run_dir(spark, "lake_to_staging"))
+    lake = tables.lake(spark, base_dir)
+    counts = {"read": lake.count(), "staged": replace_staging(stage(lake), stores.staging)}
+    stores.record(spark, f"stage-{uuid.uuid4().hex[:8]}", resolve_as_of(None), counts)
+    return read_staging(spark, stores.staging)
 
 
 def lake_scan(spark: SparkSession, base_dir: str) -> DataFrame:

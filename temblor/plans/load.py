@@ -11,17 +11,14 @@ from pyspark.sql import functions as F
 
 from ..config import as_of_column, configure, resolve_as_of, run_dir, table_path
 from ..operators import messages as msg
-from ..operators.serving import new_events, stage
+from ..operators.serving import stage
 from ..sources import tables
+from ..sources.merging import insert_new
 from ..sources.stores import Stores, read_staging, replace_staging, setup, truncate_staging
 from .feed import feed_messages_of, parsed_snapshots
 from ..streaming.load import consume_log
 from .log import judged_log
 
-# A staging batch under this many rows is broadcast for the merge; larger ones shuffle.
-BROADCAST_BATCH_ROWS = 1_000_000
-
-
 def deployment(spark: SparkSession, base_dir: str, stores_root: str | None, job: str) -> Stores:
     """Stores for a run over ``base_dir``: its lake and events tables are the read-only
     history of the new stores, which then hold only what the run adds."""
@@ -50,9 +47,7 @@ def merge_staging(spark: SparkSession, stores: Stores, as_of, tag: str) -> int:
     """Insert staged rows whose id the events table lacks (created_at = ``as_of``) as
     slice ``tag``, then empty staging. Never updates a row; rerunning the same tag
     replaces its own slice, so nothing is inserted twice. Returns the inserted count."""
-    staging = read_staging(spark, stores.staging)
-    target = stores.events.read(spark, exclude_tag=tag)
-    inserted = stores.events.write_slice(new_events(staging, target, as_of, BROADCAST_BATCH_ROWS), tag)
+    inserted = insert_new(spark, stores, read_staging(spark, stores.staging), as_of, tag)
     truncate_staging(spark, stores.staging)
     return inserted
 
@@ -69,11 +64,14 @@ def staging_merge_events(
     spark: SparkSession, base_dir: str, as_of: str | datetime | None = None, stores_root: str | None = None
 ) -> DataFrame:
     """Stage the lake (one row per id) and insert the staged ids that the events table
-    lacks, stamped ``as_of``; existing rows keep their values. Returns the table."""
+    lacks, stamped ``as_of``; existing rows keep their values. Returns the table; the stores'
+    ``counts`` tell how many rows were staged and inserted."""
     configure(spark)
     stores = _seeded(spark, base_dir, stores_root, "staging_merge", with_lake=False)
-    replace_staging(stage(tables.lake(spark, base_dir)), stores.staging)
-    merge_staging(spark, stores, as_of_column(as_of), f"merge-{uuid.uuid4().hex[:8]}")
+    tag, as_of = f"merge-{uuid.uuid4().hex[:8]}", resolve_as_of(as_of)
+    counts = {"staged": replace_staging(stage(tables.lake(spark, base_dir)), stores.staging)}
+    counts["inserted"] = merge_staging(spark, stores, as_of_column(as_of), tag)
+    stores.record(spark, tag, as_of, counts)
     return stores.events.read(spark)
 
 
@@ -93,13 +91,16 @@ def load_run(
 ) -> DataFrame:
     """One scheduled load: consume the message log into the lake (rejects quarantined,
     log progress checkpointed only after the lake write), rebuild staging from the whole
-    lake and merge new ids into the events table. Reruns change nothing."""
+    lake and merge new ids into the events table. Reruns change nothing. The run's row
+    counts are kept in the stores' ``counts``."""
     configure(spark)
     stores = _seeded(spark, base_dir, stores_root, "load_run", with_lake=True)
     as_of = resolve_as_of(as_of)
-    consume_log(spark, table_path(base_dir, tables.MESSAGES), stores, "load_run")
-    replace_staging(stage(stores.lake.read(spark)), stores.staging)
-    merge_staging(spark, stores, as_of_column(as_of), f"load-{uuid.uuid4().hex[:8]}")
+    tag = f"load-{uuid.uuid4().hex[:8]}"
+    counts = consume_log(spark, table_path(base_dir, tables.MESSAGES), stores, "load_run")
+    counts["staged"] = replace_staging(stage(stores.lake.read(spark)), stores.staging)
+    counts["inserted"] = merge_staging(spark, stores, as_of_column(as_of), tag)
+    stores.record(spark, tag, as_of, counts)
     return stores.events.read(spark)
 
 

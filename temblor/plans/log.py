@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import uuid
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..config import configure, run_dir
+from ..config import configure, resolve_as_of, run_dir
 from ..functions.timefmt import epoch_ms, utc_date_of_ms
 from ..operators import messages as msg
 from ..operators.survivors import ascending_nulls_last, first_per_key, latest_delivery_order
@@ -50,20 +50,20 @@ def message_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def messages_to_lake(spark: SparkSession, base_dir: str, stores_root: str | None = None) -> DataFrame:
     """Validate the whole log: accepted rows go to the lake, rejects to quarantine, and
-    accepted plus rejected must equal the rows read. Returns the rows appended."""
+    accepted plus rejected must equal the rows read. Returns the rows appended; the stores'
+    ``counts`` keep the three numbers."""
     configure(spark)
     stores = Stores(stores_root or run_dir(spark, "messages_to_lake"))
-    read_rows = Observation()
-    judged = judged_log(spark, base_dir).observe(read_rows, F.count(F.lit(1)).alias("rows"))
     # Kept for the two writes; losing it only means validating again.
-    judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+    judged = judged_log(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tag = f"load-{uuid.uuid4().hex[:8]}"
         saved = stores.lake.write_slice(msg.lake_rows(judged), tag)
         quarantined = stores.quarantine.write_slice(msg.quarantine_rows(judged), tag)
     finally:
         judged.unpersist()
-    read = int(read_rows.get["rows"])
+    read = tables.messages(spark, base_dir).count()
+    stores.record(spark, tag, resolve_as_of(None), {"pulled": read, "saved": saved, "rejected": quarantined})
     if saved + quarantined != read:
         raise RuntimeError(f"log rows read {read} != saved {saved} + quarantined {quarantined}")
     return stores.lake.read_slice(spark, tag)

@@ -1,4 +1,4 @@
-"""The scheduled run from fetched snapshots to the events table that the service reads."""
+"""Scheduled runs: from fetched snapshots, or from the message log alone, to the events table that the service reads."""
 
 from __future__ import annotations
 
@@ -17,9 +17,9 @@ from ..sources.stores import Stores, replace_staging, setup
 from .feed import ingest, parsed_snapshots
 from .load import deployment, merge_staging
 
+DAY_MS = 86_400_000
 AS_OF = datetime(2026, 4, 1, tzinfo=timezone.utc)
-#: Slice of the lake that holds the messages logged before the first run.
-EARLIER_LOG = "earlier-log"
+RUN_STAGES = ("pulled", "saved", "rejected", "staged", "inserted")
 
 
 def consume(spark: SparkSession, messages: DataFrame, stores: Stores, tag: str) -> dict[str, int]:
@@ -37,6 +37,27 @@ def consume(spark: SparkSession, messages: DataFrame, stores: Stores, tag: str)
     return {"pulled": saved + rejected, "saved": saved, "rejected": rejected}
 
 
+def load_new_messages(spark: SparkSession, log: DataFrame, stores: Stores, until_ms: int | None = None) -> dict[str, int]:
+    """:func:`consume` what ``log`` got since the last call, up to arrivals before ``until_ms`` if given.
+
+    Messages enter a log in the order of arrival_ms, so the last arrival and the messages that came
+    with it mark the place; row groups before it aren't read. The place moves on after the lake has
+    its slice. A call that follows a crash takes the same slices again, so no message is lost or doubled.
+    """
+    number = sum(stores.position.is_complete(spark, name) for name in stores.position.slice_names(spark))
+    last = stores.position.read(spark).agg(F.max("arrival_ms")).first()[0]
+    fresh = log if until_ms is None else log.where(F.col("arrival_ms") < until_ms)
+    if last is not None:
+        seen = stores.position.read(spark).where(F.col("arrival_ms") == last).distinct()
+        fresh = fresh.where(F.col("arrival_ms") >= last).join(F.broadcast(seen), ["arrival_ms", "message_id"], "left_anti")
+    newest = fresh.agg(F.max("arrival_ms")).first()[0]
+    if newest is None:
+        return dict.fromkeys(("pulled", "saved", "rejected"), 0)
+    counts = consume(spark, fresh, stores, f"messages-{number:08d}")
+    stores.position.write_slice(log.where(F.col("arrival_ms") == newest).select("arrival_ms", "message_id"), f"{number:08d}")
+    return counts
+
+
 def scheduled_run(
     spark: SparkSession, base_dir: str, as_of: str | datetime = AS_OF, stores_root: str | None = None
 ) -> DataFrame:
@@ -52,25 +73,44 @@ def scheduled_run(
     setup(spark, stores)
     parsed = parsed_snapshots(spark, base_dir).checkpoint(eager=True)
     counts = {"fetched": parsed.count(), "failed": parsed.where(F.col("outcome").isin(snap.HTTP_ERROR, snap.NOT_JSON)).count()}
-    counts |= ingest(spark, stores, parsed) | dict.fromkeys(("pulled", "saved", "rejected"), 0)
+    counts |= ingest(spark, stores, parsed) | load_new_messages(spark, tables.messages(spark, base_dir), stores)
 
-    for tag in [EARLIER_LOG, *stores.log.tags(spark)]:  # one slice per run
+    for tag in stores.log.tags(spark):  # what this and earlier runs published, one slice per run
         if stores.lake.is_complete(spark, tag):
             continue
-        if tag == EARLIER_LOG:
-            messages = tables.messages(spark, base_dir)
-        else:
-            messages = stores.log.read_slice(spark, tag).withColumn("message_id", F.xxhash64("value", "arrival_ms"))
+        messages = stores.log.read_slice(spark, tag).withColumn("message_id", F.xxhash64("value", "arrival_ms"))
         counts |= {name: counts[name] + n for name, n in consume(spark, messages, stores, tag).items()}
 
     counts["staged"] = replace_staging(stage(stores.lake.read(spark)), stores.staging)
     run_id = uuid.uuid4().hex[:12]
     counts["inserted"] = merge_staging(spark, stores, as_of_column(as_of), f"run-{run_id}")
-    rows = [(run_id, resolve_as_of(as_of), name, n) for name, n in counts.items()]
-    stores.counts.write_slice(spark.createDataFrame(rows, stores.counts.schema), run_id)
+    stores.record(spark, run_id, resolve_as_of(as_of), counts)
     return stores.events.read(spark)
 
 
+def daily_load_runs(spark: SparkSession, base_dir: str, stores_root: str | None = None) -> DataFrame:
+    """Load the message log with one run at the end of each UTC day on which messages arrived.
+
+    Each run takes what arrived since the one before it, appends it to the lake, stages the whole
+    lake and inserts the ids that the events table lacks, stamped with the run's time. Returns each
+    run's row counts. Repeated over the same ``stores_root``, the runs find nothing new.
+    """
+    configure(spark)
+    stores = deployment(spark, base_dir, stores_root, "daily_load_runs")
+    setup(spark, stores)
+    log = tables.messages(spark, base_dir)
+    days = log.select(F.expr(f"arrival_ms div {DAY_MS}").alias("day")).distinct().orderBy("day").collect()  # one row per day
+    call = uuid.uuid4().hex[:12]
+    for number, row in enumerate(days):
+        run_at = datetime.fromtimestamp((row.day + 1) * DAY_MS // 1000, timezone.utc)
+        counts = load_new_messages(spark, log, stores, (row.day + 1) * DAY_MS)
+        counts["staged"] = replace_staging(stage(stores.lake.read(spark)), stores.staging)
+        counts["inserted"] = merge_staging(spark, stores, as_of_column(run_at), f"daily-{call}-{number:05d}")
+        stores.record(spark, f"daily-{call}-{number:05d}", run_at, counts)
+    runs = stores.counts.read(spark).where(F.col("run_id").startswith(f"daily-{call}")).groupBy(F.col("as_of").alias("run_at"))
+    return runs.agg(*(F.max(F.when(F.col("stage") == name, F.col("n_rows"))).alias(name) for name in RUN_STAGES))
+
+
 def stage_counts(spark: SparkSession, stores_root: str) -> DataFrame:
-    """(run_id, as_of, stage, n_rows) of every finished scheduled run into ``stores_root``."""
+    """(run_id, as_of, stage, n_rows) of every finished run or stream batch into ``stores_root``."""
     return Stores(stores_root).counts.read(spark)

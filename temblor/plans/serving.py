@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import as_of_column, configure, run_dir
+from ..config import as_of_column, configure, resolve_as_of, run_dir, table_path
 from ..functions.timefmt import http_date
 from ..operators import listings
 from ..operators.ranking import top_ranked
 from ..schemas import EVENT_COLUMNS, LAKE_COLUMNS
-from ..sources import tables
+from ..sources import merging, tables
 from ..sources.stores import Stores
 
 LATEST_EVENTS_SQL = """
@@ -63,10 +63,18 @@ LIMIT 20
 """
 
 
-def events_table(spark: SparkSession, base_dir: str, stores_root: str | None = None) -> DataFrame:
-    """The events table of ``base_dir``, with what scheduled runs into ``stores_root`` added to it."""
+def grown_table(base_dir: str, stores_root: str) -> Stores:
+    """The stores of ``stores_root`` over the events table of ``base_dir``."""
+    return Stores(stores_root, events_base=table_path(base_dir, tables.EVENTS))
+
+
+def events_table(spark: SparkSession, base_dir: str, stores_root: str | None = None, since: Column | None = None) -> DataFrame:
+    """The events table of ``base_dir``, with what scheduled runs into ``stores_root`` added to it; all of it or from a time on."""
+    if stores_root is not None:
+        configure(spark)
+        return grown_table(base_dir, stores_root).events.read(spark, since=since)
     given = tables.events(spark, base_dir)
-    return given if stores_root is None else given.unionByName(Stores(stores_root).events.read(spark))
+    return given if since is None else given.where(F.col("event_time") >= since)
 
 
 def latest_events(spark: SparkSession, base_dir: str, n: int = 100, stores_root: str | None = None) -> DataFrame:
@@ -76,13 +84,19 @@ def latest_events(spark: SparkSession, base_dir: str, n: int = 100, stores_root:
 
 def recent_events(spark: SparkSession, base_dir: str, as_of: str | datetime | None = None, stores_root: str | None = None) -> DataFrame:
     """Every event of the 24 hours before ``as_of`` (default: now), newest first."""
-    events = events_table(spark, base_dir, stores_root)
+    as_of = resolve_as_of(as_of)
+    events = events_table(spark, base_dir, stores_root, F.lit(as_of - timedelta(hours=listings.WINDOW_HOURS)).cast("timestamp"))
     return listings.recent(events, as_of_column(as_of)).select(*EVENT_COLUMNS, "rank")
 
 
 def strong_events(spark: SparkSession, base_dir: str, threshold: float = 4.0, n: int = 100, stores_root: str | None = None) -> DataFrame:
-    """The n largest events of magnitude ``threshold`` or more, with rank."""
-    return listings.strongest(events_table(spark, base_dir, stores_root), threshold, n).select(*EVENT_COLUMNS, "rank")
+    """The n largest events of magnitude ``threshold`` or more, with rank. With ``stores_root``, the default
+    listing reads only the strongest events stored for each part of the table."""
+    if stores_root is not None and threshold >= merging.STRONG and n <= merging.STRONGEST:
+        events = merging.strong_candidates(configure(spark), grown_table(base_dir, stores_root))
+    else:
+        events = events_table(spark, base_dir, stores_root)
+    return listings.strongest(events, threshold, n).select(*EVENT_COLUMNS, "rank")
 
 
 def filter_magnitude(spark: SparkSession, base_dir: str, threshold: float = 4.0) -> DataFrame:
@@ -96,8 +110,10 @@ def table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def event_stats(spark: SparkSession, base_dir: str, stores_root: str | None = None) -> DataFrame:
-    """One summary row over the events table."""
-    return listings.summary(events_table(spark, base_dir, stores_root))
+    """One summary row over the events table; with ``stores_root``, from the sums stored for its parts."""
+    if stores_root is not None:
+        return merging.summary(configure(spark), grown_table(base_dir, stores_root))
+    return listings.summary(tables.events(spark, base_dir))
 
 
 def batch_preview(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:

@@ -56,6 +56,7 @@ LOG = schema(("value", "binary"), ("arrival_ms", "bigint"))
 QUARANTINE = schema(
     ("message_id", "bigint"), ("arrival_ms", "bigint"), ("value", "binary"), ("reject_reason", "string"),
 )
+POSITION = schema(("arrival_ms", "bigint"), ("message_id", "bigint"))
 STAGE_COUNTS = schema(("run_id", "string"), ("as_of", "timestamp"), ("stage", "string"), ("n_rows", "bigint"))
 
 LAKE_COLUMNS = LAKE.fieldNames()

@@ -12,20 +12,22 @@ replaces what it wrote before instead of adding a second copy, and checks for
 - quarantine: rejected messages with their raw value and reason.
 - staging: the seven serving columns, replaced by each load (not sliced).
 - events: the serving table, partitioned by event month; one row per id.
-- stage counts: how many rows each stage of each scheduled run handled.
+- log position: the last messages that runs have loaded from a log.
+- stage counts: how many rows each stage of each run handled.
 """
 
 from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from .. import schemas
-from .storage import path_exists, read_parquet, read_parquet_or_empty, write_counted
+from .storage import folder_names, path_exists, read_parquet, read_parquet_or_empty, write_counted
 
 BATCH = "batch"
 SEED = "seed"
@@ -60,16 +62,31 @@ class Store:
     def stored_schema(self) -> StructType:
         return _stored(self.schema, self.date_col)
 
-    def read(self, spark: SparkSession, exclude_tag: str | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, exclude_tag: str | None = None, since: Column | None = None) -> DataFrame:
         """All rows of the store: its base table (if any) and every slice, optionally
-        without one writer's slice."""
+        without one writer's slice, or only rows whose time is ``since`` or later."""
         df = read_parquet_or_empty(spark, self.path, self.stored_schema)
         if exclude_tag is not None:
             df = df.where(F.col(BATCH) != F.lit(exclude_tag))
+        if since is not None and self.date_col:  # named after the time's own filter, so that Spark skips whole partitions
+            df = df.where(F.col(self.date_col) >= (F.trunc(since, "month") if self.monthly else F.to_date(since)))
         df = df.select(*self.schema.fieldNames())
         if self.base is not None:
-            df = read_parquet(spark, self.base, self.schema).unionByName(df)
-        return df
+            df = self.read_base(spark).unionByName(df)
+        return df if since is None else df.where(F.col(self.date_of) >= since)
+
+    def read_base(self, spark: SparkSession) -> DataFrame:
+        """The rows of the base table alone."""
+        return read_parquet(spark, self.base, self.schema)
+
+    def read_slices(self, spark: SparkSession, tags: list[str]) -> DataFrame:
+        """The rows of some slices alone."""
+        df = read_parquet_or_empty(spark, self.path, self.stored_schema)
+        return df.where(F.col(BATCH).isin(tags)).select(*self.schema.fieldNames())
+
+    def slice_names(self, spark: SparkSession) -> list[str]:
+        """Tags of all slices, empty ones too, from the names of their folders."""
+        return [name.removeprefix(f"{BATCH}=") for name in folder_names(spark, self.path) if name.startswith(f"{BATCH}=")]
 
     def tags(self, spark: SparkSession) -> list[str]:
         """Tags of the slices that hold rows, in order; there is one per run that wrote some."""
@@ -147,10 +164,19 @@ class Stores:
             base=self.events_base,
         )
 
+    @property
+    def position(self) -> Store:
+        return Store(os.path.join(self.root, "log_position"), schemas.POSITION)
+
     @property
     def counts(self) -> Store:
         return Store(os.path.join(self.root, "stage_counts"), schemas.STAGE_COUNTS)
 
+    def record(self, spark: SparkSession, run_id: str, as_of: datetime, counts: dict[str, int]) -> None:
+        """Store how many rows each stage of a run handled; a run that is repeated under its id replaces its own."""
+        rows = [(run_id, as_of, stage, n) for stage, n in counts.items()]
+        self.counts.write_slice(spark.createDataFrame(rows, schemas.STAGE_COUNTS).coalesce(1), run_id)
+
     @property
     def staging(self) -> str:
         return os.path.join(self.root, "staging")

@@ -10,10 +10,10 @@ from .. import schemas
 from ..config import configure, run_dir, table_path
 from ..operators import messages as msg
 from ..operators import snapshots as snap
-from ..operators.listings import summary
 from ..operators.serving import absent_from
 from ..operators.survivors import ORDER_TAIL, ascending_nulls_last, first_per_key
 from ..sources import tables
+from ..sources.merging import cover_base, summary
 from ..sources.stores import SEED, Store, Stores, setup
 from .load import batch_tag, consume_log, merge_waiting
 from .runner import drain, read_stream
@@ -89,7 +89,8 @@ def stream_running_stats(
     spark: SparkSession, base_dir: str, max_files: int = 1, stores_root: str | None = None
 ) -> DataFrame:
     """Keep the events table's summary current as the incremental load merges batches:
-    one stats row is stored per merged batch; returns the latest."""
+    one stats row is stored per merged batch; returns the latest. Each part of the table has its
+    sums stored, so a batch reads no other part's events."""
     configure(spark)
     stores = _seeded(spark, base_dir, stores_root, "stream_running_stats")
     merge_waiting(spark, stores)
@@ -100,10 +101,11 @@ def stream_running_stats(
 
     def record(batch_id: int, step: str) -> None:
         if step == "merged":
-            row = summary(stores.events.read(spark)).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
+            row = summary(spark, stores).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
             stats.write_slice(row, batch_tag("stats", batch_id))
 
-    stats.write_slice(summary(stores.events.read(spark)).select(F.lit(-1).cast("bigint").alias("batch_id"), "*"), "start")
+    cover_base(spark, stores)
+    stats.write_slice(summary(spark, stores).select(F.lit(-1).cast("bigint").alias("batch_id"), "*"), "start")
     consume_log(spark, _log_path(base_dir), stores, "running", max_files=max_files, merge=True, hook=record)
     latest = stats.read(spark).orderBy(F.col("batch_id").desc()).limit(1)
     return latest.drop("batch_id")

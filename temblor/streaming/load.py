@@ -10,14 +10,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import schemas
 from ..operators import messages as msg
-from ..operators.serving import new_events, stage
+from ..operators.serving import stage
+from ..sources.merging import insert_new
 from ..sources.stores import Stores
-from .runner import drain, read_stream
-
-# A batch's staged rows under this many are broadcast for the merge; larger shuffle.
-BROADCAST_BATCH_ROWS = 1_000_000
+from .runner import drain
+from .slices import SLICE_ROWS, list_slices, read_slices, slice_stream
 
 BatchHook = Callable[[int, str], None]
 
@@ -34,19 +32,25 @@ def consume_log(
     max_files: int | None = None,
     merge: bool = False,
     hook: BatchHook | None = None,
-    counts: list[dict] | None = None,
-) -> None:
-    """Drain the message log at ``log_path`` into ``stores``.
+    slice_rows: int = SLICE_ROWS,
+) -> dict[str, int]:
+    """Drain the message log at ``log_path`` into ``stores``, in batches of ``max_files`` ranges
+    of at most ``slice_rows`` rows; returns how many rows this call pulled, saved, rejected and,
+    with ``merge``, inserted.
 
     Per batch: accepted rows go to the lake and rejects to quarantine; with ``merge``,
     ids the events table lacks are inserted (stamped with the batch's run time) and an
     empty batch skips the merge. ``hook(batch_id, step)`` is called after the lake write
-    ("lake") and after the merge ("merged"); ``counts`` collects per-batch counts.
+    ("lake") and after the merge ("merged"). Each batch's counts are kept in the stores'
+    ``counts`` under its tag.
     """
+    total = dict.fromkeys(("pulled", "saved", "rejected") + (("inserted",) if merge else ()), 0)
+    ranges = stores.checkpoint(f"{stream}-slices")
+    list_slices(spark, log_path, ranges, slice_rows)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(stream, batch_id)
-        judged = msg.judge_messages(batch).persist()
+        judged = msg.judge_messages(read_slices(spark, batch)).persist()
         try:
             saved = stores.lake.write_slice(msg.lake_rows(judged), tag)
             rejected = stores.quarantine.write_slice(msg.quarantine_rows(judged), tag)
@@ -55,17 +59,17 @@ def consume_log(
             inserted = 0
             if merge and saved:
                 run_time = F.lit(datetime.now(timezone.utc)).cast("timestamp")
-                staged = stage(stores.lake.read_slice(spark, tag))
-                target = stores.events.read(spark, exclude_tag=tag)
-                inserted = stores.events.write_slice(new_events(staged, target, run_time, BROADCAST_BATCH_ROWS), tag)
+                inserted = insert_new(spark, stores, stage(stores.lake.read_slice(spark, tag)), run_time, tag)
                 if hook:
                     hook(batch_id, "merged")
-            if counts is not None:
-                counts.append({"batch": batch_id, "saved": saved, "rejected": rejected, "inserted": inserted})
+            counts = {"pulled": saved + rejected, "saved": saved, "rejected": rejected} | ({"inserted": inserted} if merge else {})
+            stores.record(spark, tag, datetime.now(timezone.utc), counts)
+            total.update({name: total[name] + n for name, n in counts.items()})
         finally:
             judged.unpersist()
 
-    drain(read_stream(spark, log_path, schemas.MESSAGES, max_files), handle, stores.checkpoint(stream), stream)
+    drain(slice_stream(spark, ranges, max_files or 1), handle, stores.checkpoint(stream), stream)
+    return total
 
 
 def merge_waiting(spark: SparkSession, stores: Stores) -> int:
@@ -73,5 +77,4 @@ def merge_waiting(spark: SparkSession, stores: Stores) -> int:
     table. Each run adds a slice of its own with ids that no other slice has, so a rerun
     changes no row."""
     run_time = F.lit(datetime.now(timezone.utc)).cast("timestamp")
-    staged = stage(stores.lake.read(spark, exclude_tag=None))
-    return stores.events.write_slice(new_events(staged, stores.events.read(spark), run_time), f"waiting-{uuid.uuid4().hex[:8]}")
+    return insert_new(spark, stores, stage(stores.lake.read(spark)), run_time, f"waiting-{uuid.uuid4().hex[:8]}")

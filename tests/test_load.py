@@ -49,9 +49,10 @@ def test_incremental_merge_per_batch(spark, scratch):
     write_log_batches(spark, log, BATCHES)
     stores = Stores(f"{scratch}/stores")
     setup(spark, stores)
-    counts = []
-    consume_log(spark, log, stores, "s1", max_files=1, merge=True, counts=counts)
-    assert [c["inserted"] for c in counts] == [2, 1, 1]
+    total = consume_log(spark, log, stores, "s1", max_files=1, merge=True)
+    assert total == {"pulled": 6, "saved": 6, "rejected": 0, "inserted": 4}
+    batches = stores.counts.read(spark).where("stage = 'inserted'").orderBy("run_id").collect()
+    assert [(r.run_id, r.n_rows) for r in batches] == [("s1-00000000", 2), ("s1-00000001", 1), ("s1-00000002", 1)]
     assert table(stores, spark) == {"a": 1.0, "b": 4.0, "c": 2.0, "d": 5.0}
     assert stores.lake.read(spark).count() == 6
     # A rerun from the same checkpoint finds nothing new.
