@@ -81,6 +81,13 @@ def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
     return mixed(total + np.uint64(length))
 
 
+def hash_ranges(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash, as a signed integer, of each range values[start[i]:end[i]] of 64-bit values."""
+    power, inverse = _powers(1 << max(20, len(values).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(values) * power[: len(values)], dtype=np.uint64)])
+    return mixed((sums[end] - sums[start]) * inverse[start]).astype(np.int64)
+
+
 def portions(texts: list[str | None], characters: int = 1 << 20) -> Iterator[slice]:
     """Slices of ``texts`` that hold about so many characters, or one longer text, each."""
     start = size = 0
