@@ -18,6 +18,7 @@ def conversations(turns: DataFrame) -> DataFrame:
     """(conv_id, turns) from a row per turn (conv_id, turn, role, text); equal rows count once.
 
     turns is an array of (role, text) in the order of turn, then role and text. Rows without conv_id go.
+    A conversation must fit into memory, since it becomes one row.
     """
     rows = turns.where("conv_id is not null").select("conv_id", "turn", "role", "text").distinct()
     ordered = F.array_sort(F.collect_list(F.struct("turn", "role", "text")))
@@ -57,12 +58,13 @@ def trained_spans(turns: Column) -> Column:
 
 
 def preference_examples(pairs: DataFrame) -> DataFrame:
-    """``pairs`` with prompt, chosen_text, chosen_spans, rejected_text and rejected_spans.
+    """``pairs`` with prompt, chosen_text, chosen_spans, rejected_text, rejected_spans and is_preference.
 
     ``pairs`` has the columns chosen and rejected, arrays of (role, text); its other columns stay.
     A null conversation counts as one without turns. If both are equal, all is prompt and both
-    completions are empty; if they differ from the first turn on, the prompt is empty. n_common
-    says how many turns the prompt has.
+    completions are empty. Such a pair teaches nothing, and is_preference is false. If they differ
+    from the first turn on, the prompt is empty. n_common says how many turns the prompt has. Given
+    columns with one of these names are replaced.
     """
     kind = "array<struct<role:string,text:string>>"
     both = {c: F.coalesce(F.col(c).cast(kind), F.array().cast(kind)) for c in ("chosen", "rejected")}
@@ -71,4 +73,4 @@ def preference_examples(pairs: DataFrame) -> DataFrame:
     out = {"prompt": rendered(F.slice("chosen", F.lit(1), F.col("n_common")))}
     for name, turns in rest.items():
         out |= {f"{name}_text": rendered(turns), f"{name}_spans": trained_spans(turns)}
-    return pairs.withColumns(out).drop("chosen", "rejected")
+    return pairs.withColumns(out).withColumn("is_preference", F.col("chosen_text") != F.col("rejected_text")).drop("chosen", "rejected")

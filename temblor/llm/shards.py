@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import configure, run_dir, table_path
-from ..sources.storage import written
+from ..sources.storage import folder_names, written
 
 SLOTS = 4096
 SHARDS = 40
@@ -58,11 +58,16 @@ def load_map(spark: SparkSession, folder: str, version: int) -> DataFrame:
     return spark.read.schema("virtual_slot int, shard int").parquet(os.path.join(folder, f"version={version}"))
 
 
+def latest_version(spark: SparkSession, folder: str) -> int | None:
+    """Number of the newest map under ``folder``; None if there is none."""
+    return max((int(name.removeprefix("version=")) for name in folder_names(spark, folder) if name.startswith("version=")), default=None)
+
+
 def sharded(docs: DataFrame, folder: str, shards: int = SHARDS) -> DataFrame:
     """Each row of ``docs`` (doc_id, text) with its size, shard and place in the shard.
 
-    The map starts even in slots (version 0 in ``folder``) and is edited for the bytes measured
-    (version 1). A null text has no bytes; size always counts ``RECORD_BYTES`` more. ``slot`` numbers
+    The newest map in ``folder`` is edited for the bytes measured and kept as the next version, so later
+    calls move only what has come out of balance. The first map is even in slots (version 0). A null text has no bytes; size always counts ``RECORD_BYTES`` more. ``slot`` numbers
     the rows of a shard from 0 without gaps, ``virtual_slot`` is the hash slot. Rows may repeat or
     lack a doc_id; an empty table gives an empty one.
     """
@@ -73,17 +78,20 @@ def sharded(docs: DataFrame, folder: str, shards: int = SHARDS) -> DataFrame:
     ).withColumn("virtual_slot", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(SLOTS)).cast("int"))
     records = written(records, "shards")
     measured = {r.virtual_slot: r for r in records.groupBy("virtual_slot").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()}
-    save_map(spark, folder, 0, [slot % shards for slot in range(SLOTS)])
-    first = [r.shard for r in load_map(spark, folder, 0).orderBy("virtual_slot").collect()]
-    shard_of = rebalanced(first, [measured[s].size if s in measured else 0 for s in range(SLOTS)], shards)
-    save_map(spark, folder, 1, shard_of)
+    version = latest_version(spark, folder)
+    if version is None:
+        version = 0
+        save_map(spark, folder, version, [slot % shards for slot in range(SLOTS)])
+    last = [r.shard for r in load_map(spark, folder, version).orderBy("virtual_slot").collect()]
+    shard_of = rebalanced(last, [measured[s].size if s in measured else 0 for s in range(SLOTS)], shards)
+    save_map(spark, folder, version + 1, shard_of)
 
     # Rows before a virtual slot in its shard: a sum over at most SLOTS rows.
     before, filled = [], [0] * shards
     for slot, shard in enumerate(shard_of):
         before.append((slot, filled[shard]))
         filled[shard] += measured[slot].rows if slot in measured else 0
-    places = load_map(spark, folder, 1).join(spark.createDataFrame(before, "virtual_slot int, before long"), "virtual_slot")
+    places = load_map(spark, folder, version + 1).join(spark.createDataFrame(before, "virtual_slot int, before long"), "virtual_slot")
     in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32"))
     return (
         records.withColumn("in_slot", in_slot)

@@ -39,7 +39,7 @@ INDEX = "archive string, offset long, length long, record_id string, type string
 
 def _located(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a location as Spark names it."""
-    uri = re.sub(r"^file:/+", "/", uri)
+    uri = re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "/", uri))
     return fs.FileSystem.from_uri(uri)
 
 
@@ -83,8 +83,11 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     writer.option("maxRecordsPerFile", FILE_RECORDS).text(folder)
 
 
-def _headers(stream: BinaryIO) -> dict[str, str] | None:
-    """Header lines of the record that begins here, by lower-case name; None at the end."""
+def _headers(stream: BinaryIO) -> tuple[bytes, dict[str, str]] | None:
+    """Header lines of the record that begins here: as they stand, and by lower-case name. None at the end.
+
+    A name that comes several times has its last value in the second form.
+    """
     line = stream.readline()
     while line in (b"\r\n", b"\n"):
         line = stream.readline()
@@ -92,11 +95,12 @@ def _headers(stream: BinaryIO) -> dict[str, str] | None:
         return None
     if not line.startswith(b"WARC/"):
         raise ValueError(f"not a WARC record: {line[:40]!r}")
-    found = {"": line.decode()}
+    raw, found = [line], {}
     while (line := stream.readline()).strip():
+        raw.append(line)
         name, _, value = line.decode("utf-8", "replace").partition(":")
         found[name.lower()] = value.strip()
-    return found
+    return b"".join(raw), found
 
 
 def normalise(source: BinaryIO, target: BinaryIO) -> Iterator[dict]:
@@ -106,10 +110,10 @@ def normalise(source: BinaryIO, target: BinaryIO) -> Iterator[dict]:
     """
     offset = 0
     with gzip.GzipFile(fileobj=source) as stream:
-        while headers := _headers(stream):
+        while record := _headers(stream):
+            lines, headers = record
             member = zlib.compressobj(6, zlib.DEFLATED, 31)
-            lines = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if name)
-            length = target.write(member.compress(f"{headers['']}{lines}\r\n".encode()))
+            length = target.write(member.compress(lines + b"\r\n"))
             left = int(headers["content-length"])
             while left:
                 step = stream.read(min(left, _STEP))
@@ -175,7 +179,7 @@ def read_records(index: DataFrame) -> DataFrame:
                     stream = files.open_input_file(path)
                 stream.seek(row["offset"])
                 with gzip.GzipFile(fileobj=pa.BufferReader(stream.read(row["length"]))) as member:
-                    headers = _headers(member)
+                    _, headers = _headers(member)
                     http, _, payload = member.read(int(headers["content-length"])).partition(_END.encode())
                 size, digest = len(payload), hashlib.sha1(payload).hexdigest()
                 if headers["warc-type"] == "revisit":
