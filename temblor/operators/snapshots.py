@@ -65,7 +65,7 @@ def archive_rows(parsed: DataFrame) -> DataFrame:
         "feed",
         "fetched_at",
         F.to_date("fetched_at").alias("fetch_date"),
-        F.when(F.col("features").isNotNull(), F.size("features")).cast("int").alias("feature_count"),
+        "feature_count",
         "body",
     )
 

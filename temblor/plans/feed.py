@@ -6,6 +6,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,10 +72,15 @@ def snapshot_archive(spark: SparkSession, base_dir: str, stores_root: str | None
     keep how many fetches were read, had failed and were archived."""
     configure(spark)
     stores = Stores(stores_root or run_dir(spark, "snapshot_archive"))
-    tag, parsed = f"archive-{uuid.uuid4().hex[:8]}", parsed_snapshots(spark, base_dir)
-    outcomes = {row["outcome"]: row["count"] for row in parsed.groupBy("outcome").count().collect()}
-    counts = {"fetched": sum(outcomes.values()), "failed": sum(outcomes.get(o, 0) for o in (snap.HTTP_ERROR, snap.NOT_JSON))}
-    counts["archived"] = archive_new(spark, stores, parsed, tag).count()
+    tag = f"archive-{uuid.uuid4().hex[:8]}"
+    # Kept for several uses; losing it only means parsing again.
+    parsed = parsed_snapshots(spark, base_dir).drop("features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        outcomes = {row["outcome"]: row["count"] for row in parsed.groupBy("outcome").count().collect()}
+        counts = {"fetched": sum(outcomes.values()), "failed": sum(outcomes.get(o, 0) for o in (snap.HTTP_ERROR, snap.NOT_JSON))}
+        counts["archived"] = archive_new(spark, stores, parsed, tag).count()
+    finally:
+        parsed.unpersist()
     stores.record(spark, tag, resolve_as_of(None), counts)
     return stores.archive.read(spark)
 

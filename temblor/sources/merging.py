@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -115,12 +116,17 @@ def insert_new(spark: SparkSession, stores: Stores, staged: DataFrame, as_of: Co
     """
     if index(stores).is_complete(spark, tag):  # what the entry says ends with the slice it was made for
         index(stores).write_slice(spark.createDataFrame([], _ENTRY), tag)
-    if small_enough_to_broadcast(staged, FILTERED_ROWS):
-        cover_base(spark, stores)
-        target = _rows_of(spark, stores, [t for t in parts_that_may_hold(spark, stores, staged.select("id")) if t != tag])
-    else:
-        target = stores.events.read(spark, exclude_tag=tag)
-    inserted = stores.events.write_slice(new_events(staged, target, as_of, BROADCAST_ROWS), tag)
+    # Kept for the checks and the write; losing it only means staging again.
+    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if small_enough_to_broadcast(staged, FILTERED_ROWS):
+            cover_base(spark, stores)
+            target = _rows_of(spark, stores, [t for t in parts_that_may_hold(spark, stores, staged.select("id")) if t != tag])
+        else:
+            target = stores.events.read(spark, exclude_tag=tag)
+        inserted = stores.events.write_slice(new_events(staged, target, as_of, BROADCAST_ROWS), tag)
+    finally:
+        staged.unpersist()
     _write_entry(spark, stores, stores.events.read_slice(spark, tag), inserted, tag)
     return inserted
 
