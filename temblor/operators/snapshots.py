@@ -79,6 +79,7 @@ def explode_features(parsed: DataFrame) -> DataFrame:
     )
     return rows.select(
         "fetch_id",
+        "feed",
         F.col("position").cast("int").alias("position"),
         "fetched_at",
         field(F.col("feature"), "$.id").alias("v_id"),
@@ -95,10 +96,11 @@ def _coordinate(i: int) -> Column:
     return field(F.col("feature"), f"$.geometry.coordinates[{i}]")
 
 
-def typed_features(features: DataFrame) -> DataFrame:
+def typed_features(features: DataFrame, *more: str) -> DataFrame:
     """Type exploded features: ids and places as text, numbers from numbers or numeric
-    strings, time truncated to whole milliseconds; anything else null."""
+    strings, time truncated to whole milliseconds; anything else null. Columns named in ``more`` come first."""
     return features.select(
+        *more,
         "fetch_id",
         "position",
         "fetched_at",

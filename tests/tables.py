@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 
 from temblor.schemas import EVENTS, LAKE, MESSAGES, SNAPSHOTS
 
-SCHEMAS = {"quake_events": EVENTS, "quake_lake": LAKE, "feed_messages": MESSAGES, "feed_snapshots": SNAPSHOTS}
+SCHEMAS = {"quake_events": EVENTS, "quake_lake": LAKE, "feed_messages": MESSAGES, "feed_snapshots": SNAPSHOTS, "feed_polls": SNAPSHOTS}
 T0 = datetime(2026, 3, 10, tzinfo=timezone.utc)
 
 
