@@ -75,6 +75,17 @@ def truncated_long(number: Column) -> Column:
     return F.when(fits, number.cast("bigint"))
 
 
+def json_fields(text: Column, schema: str) -> Column:
+    """Those fields of a text that ``schema`` names, if it is one complete JSON object; NULL for anything else.
+
+    Nested values can be read as JSON text, in which a number may be written another way (1500.0 as 1.5E3). Unlike :func:`json_object`, this takes objects of any size.
+    """
+    mark = F.xxhash64(text).cast("string")  # shows what follows the object, as below
+    strict = {"allowNonNumericNumbers": "false"}
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", strict)
+    return F.when(text.rlike(r"^\s*\{") & (F.get(both, F.lit(1)) == mark), F.from_json(text, schema, strict))
+
+
 def json_object(text: Column) -> Column:
     """The VARIANT of a text that is one complete JSON object; NULL for anything else.
 

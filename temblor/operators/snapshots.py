@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json_values import as_number, as_text, field, json_object, keep_numbers, truncated_long, unmarked, written
+from ..functions.json_values import as_number, as_text, field, json_fields, json_object, keep_numbers, truncated_long, unmarked, written
 from ..functions.timefmt import epoch_ms
 
 OK = "ok"
 HTTP_ERROR = "http_error"
 NOT_JSON = "not_json"
 NO_FEATURES = "no_features"
+#: Longer bodies are read feature by feature: Spark holds no single parsed value over 128 MiB.
+WHOLE_BYTES = 32 << 20
 FAILED_OUTCOMES = (HTTP_ERROR, NOT_JSON, NO_FEATURES)
 
 
@@ -27,10 +29,16 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     no_features (no ``features`` array), else ok.
     """
     # Both steps come out of generators, below which no filter is pushed: each body is parsed once.
-    parsed = snapshots.select("*", F.inline(F.array(F.struct(json_object(keep_numbers(F.col("body"), "id")).alias("_doc")))))
-    features = F.try_variant_get(F.col("_doc"), "$.features", "array<variant>")
-    declared = as_number(field(F.col("_doc"), "$.metadata.count")).try_cast("int")
-    found = F.struct(F.col("_doc").isNotNull().alias("_is_object"), features.alias("features"), declared.alias("declared_count"))
+    body, is_long = keep_numbers(F.col("body"), "id"), F.octet_length("body") > WHOLE_BYTES
+    doc = F.when(~is_long, json_object(body)).alias("_doc")
+    parts = F.when(is_long, json_fields(body, "features array<string>, metadata struct<count: string>")).alias("_parts")
+    parsed = snapshots.select("*", F.inline(F.array(F.struct(doc, parts))))
+    features = F.coalesce(
+        F.try_variant_get(F.col("_doc"), "$.features", "array<variant>"), F.transform("_parts.features", F.try_parse_json)
+    )
+    declared = F.coalesce(as_number(field(F.col("_doc"), "$.metadata.count")), as_number(F.col("_parts.metadata.count"))).try_cast("int")
+    is_object = F.col("_doc").isNotNull() | F.col("_parts").isNotNull()
+    found = F.struct(is_object.alias("_is_object"), features.alias("features"), declared.alias("declared_count"))
     parsed = parsed.select(*snapshots.columns, F.inline(F.array(found)))
     outcome = (
         F.when(F.col("http_status") != 200, F.lit(HTTP_ERROR))

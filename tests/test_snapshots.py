@@ -2,12 +2,15 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from temblor.operators import snapshots as snap
+from temblor.plans import feed
 from temblor.schemas import SNAPSHOTS
 
-from .helpers import utc
+from .helpers import assert_same_rows, spark_rows, utc
+from .tables import T0, write_tables
 
 GOOD = {
     "type": "FeatureCollection",
@@ -98,3 +101,32 @@ def test_flatten_counts_match_scan(spark, sf001):
     scan = feed.snapshot_scan(spark, sf001)
     total = scan.where(F.col("outcome") == "ok").agg(F.sum("feature_count")).first()[0]
     assert feed.feature_flatten(spark, sf001).count() == total
+
+
+def _all_of(spark, base):
+    messages = spark_rows(feed.feed_messages_of(feed.parsed_snapshots(spark, base)).drop("fetched_at"))
+    read = [(str(json.loads(value)), *more) for value, *more in messages]  # 1.5E3 and 1500.0 are the same value
+    return [spark_rows(feed.snapshot_scan(spark, base)), spark_rows(feed.feature_flatten(spark, base)), read]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_long_bodies_are_read_feature_by_feature(spark, data_root, monkeypatch, scale):
+    whole = _all_of(spark, f"{data_root}/{scale}")
+    monkeypatch.setattr(snap, "WHOLE_BYTES", 0)
+    for by_feature, expected in zip(_all_of(spark, f"{data_root}/{scale}"), whole):
+        assert expected
+        assert_same_rows(by_feature, expected)
+
+
+def test_odd_bodies_read_feature_by_feature(spark, scratch, monkeypatch):
+    bodies = [
+        '{"features": [{"id": 10.0, "properties": {"mag": "1.5"}}, 3, null, "s", [1, 2]], "metadata": {"count": "5"}}', ' {"features": []} ',
+        '{"features": [{"id": 1}], "features": [{"id": 2}, {}]}', '{"features": {"a": 1}}', '{"features": "[1]", "metadata": 7}', "{}", "[1]", "", None,
+        '{"features": [{"id": 1},', '{"features": []} x', '{"features": []}, {"features": []}', '{"features": [NaN]}',
+    ]
+    base = write_tables(spark, scratch, feed_snapshots=[(i, "a", T0, 200, body) for i, body in enumerate(bodies)])
+    whole = _all_of(spark, base)
+    monkeypatch.setattr(snap, "WHOLE_BYTES", 0)
+    for by_feature, expected in zip(_all_of(spark, base), whole):
+        assert_same_rows(by_feature, expected)
+    assert [row[3] for row in sorted(whole[0])] == ["ok"] * 3 + ["no_features"] * 3 + ["not_json"] * 7
