@@ -1,9 +1,9 @@
 """A quality classifier learned from trusted good texts and unlabelled ones.
 
-Positive-unlabelled learning: the model never sees a text marked bad. It minimises the
-non-negative unbiased risk, in which unlabelled texts stand for bad ones after the share of
-good texts among them, the class prior, has been taken out. The prior is estimated from the
-labels of the training part.
+Positive-unlabelled learning: no text need be marked bad, and none so marked is used. The model minimises
+the non-negative unbiased risk, in which unlabelled texts stand for bad ones after the share of
+good texts among them, the class prior, has been taken out. The prior is estimated from how
+a first model scores trusted and unlabelled texts.
 """
 
 from __future__ import annotations
@@ -104,6 +104,30 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     return model
 
 
+def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Share of good texts among the unlabelled ones, from scores of both.
+
+    Above any score, the unlabelled texts hold at least that share of what the trusted ones hold, and no more where
+    only good texts score so high. So the least ratio is the share; the margin keeps scores that few texts reach out of it.
+    """
+    at = np.unique(positive)
+    above = [1 - np.searchsorted(np.sort(x), at) / len(x) for x in (unlabelled, positive)]
+    margin = sum(np.sqrt(np.log(40) / 2 / len(x)) for x in (unlabelled, positive))
+    best = np.argmin((above[0] + margin) / above[1])
+    return float(np.clip(above[0][best] / above[1][best], 0.01, 0.99))
+
+
+def fit_without_prior(positive: np.ndarray, unlabelled: np.ndarray) -> Model:
+    """A model whose class prior comes from two others, each fitted on one half of the texts and asked about the other half."""
+    if min(len(positive), len(unlabelled)) < 2:
+        return fit(positive, unlabelled, 0.5)
+    priors = []
+    for half in (0, 1):
+        model = fit(positive[half::2], unlabelled[half::2], 0.5)
+        priors.append(class_prior(model.logits(positive[1 - half :: 2]), model.logits(unlabelled[1 - half :: 2])))
+    return fit(positive, unlabelled, float(np.mean(priors)))
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from training: a third of them, by their id."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
@@ -112,12 +136,10 @@ def held_out(doc_id: Column) -> Column:
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model | None:
     """A model from labels (doc_id, quality) outside the held-out part; None if no text there is marked good.
 
-    At most ``sample`` texts marked good and ``sample`` others, chosen by a hash of their id, are used.
+    At most ``sample`` texts marked good and ``sample`` of all texts, chosen by a hash of their id, are used.
     """
-    known = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isNotNull())
-    prior = known.agg(F.avg("quality")).first()[0]
     by_hash = F.xxhash64("doc_id")
-    good = known.where("quality = 1").select("doc_id").distinct().orderBy(by_hash).limit(sample).withColumn("good", F.lit(True))
+    good = labels.where(~held_out(F.col("doc_id")) & (F.col("quality") == 1)).select("doc_id").distinct().orderBy(by_hash).limit(sample).withColumn("good", F.lit(True))
     others = docs.where(~held_out(F.col("doc_id"))).select("doc_id").distinct().orderBy(by_hash).limit(sample).withColumn("good", F.lit(False))
 
     @F.pandas_udf("array<double>")
@@ -131,7 +153,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model | N
         return None
     order = np.lexsort((*x.T, is_good))  # the fit doesn't depend on the order of rows
     x, is_good = x[order], is_good[order]
-    return fit(x[is_good], x[~is_good], float(prior))
+    return fit_without_prior(x[is_good], x[~is_good])
 
 
 def scored(docs: DataFrame, model: Model | None) -> DataFrame:

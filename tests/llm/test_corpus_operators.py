@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -240,7 +241,19 @@ def test_preference_examples(spark):
 
 
 def test_quality_on_held_out_documents(spark, sf001):
-    rows = quality.document_quality(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").where("held_out and quality is not null")
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    rows = quality.document_quality(spark, sf001).join(labels, "doc_id").where("held_out and quality is not null")
     right, n = rows.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int")), F.count("*")).first()
     assert n > 50 and right > 0.95
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    from_good_alone = quality.scored(docs, quality.train(docs, labels.where("quality = 1"))).join(rows.select("doc_id", F.col("score").alias("given")), "doc_id")
+    assert from_good_alone.where("score <> given").isEmpty()  # texts marked bad play no part
     assert {r.score for r in quality.scored(_docs(spark, ODD), None).collect()} == {0.5}
+
+
+@pytest.mark.parametrize("share", [0.1, 0.5, 0.9])
+def test_class_prior_from_trusted_and_unlabelled_scores(share):
+    rng = np.random.default_rng(6)
+    good, bad = (lambda n: rng.normal(2, 1, n)), (lambda n: rng.normal(-2, 1, n))
+    found = quality.class_prior(good(2000), np.concatenate([good(int(4000 * share)), bad(int(4000 * (1 - share)))]))
+    assert abs(found - share) < 0.05
