@@ -134,9 +134,13 @@ def _hubs(postings: DataFrame, percent: int) -> DataFrame:
     """(hub, set_id, shared): the hubs of each text's lists and how many lists it has with each."""
     hubs = postings.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last").drop("last")
     members = postings.join(hubs, "shingle").groupBy("hub", "set_id").agg(F.first("n").alias("n"), F.count("*").alias("shared"))
-    by_size = Window.partitionBy("hub").orderBy("n", "set_id")
+    # Only the distinct sizes under a hub are put in order, not its members. Asking for the most lists keeps
+    # the columns of both uses of ``members`` the same, so that Spark computes them once.
+    sizes = members.groupBy("hub", "n").agg(F.count("*").alias("of_size"), F.max("shared").alias("most"))
+    by_size = Window.partitionBy("hub").orderBy("n")
     near = (100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.lead("n").over(by_size))
-    return members.withColumn("near", near).where("near").drop("near", "n")
+    close = sizes.withColumn("near", near | (F.col("of_size") > 1)).where("near and most > 0").select("hub", "n")
+    return members.join(close, ["hub", "n"]).select("hub", "set_id", "shared")
 
 
 def _texts_of(docs: DataFrame, rows: DataFrame) -> DataFrame:
