@@ -1,10 +1,10 @@
 """Proximity joins on the sphere without comparing all pairs.
 
 Points are hashed into cubes of a 3D grid over Earth-centred coordinates. A chord
-is never longer than the great-circle distance, so two points within D km lie in
-neighbouring cubes of side D: each point probes its 27 neighbouring cubes (and,
-with a time bound, its neighbouring time buckets) through an equi-join, and the
-exact haversine distance filters the candidates.
+is never longer than the great-circle distance, so all points within D km of a point
+lie in the cubes that reach into the box of D km around it. Cubes are wider than D, so
+these are few: each point probes them (and, with a time bound, the time buckets it
+reaches) through an equi-join, and the exact haversine distance filters the candidates.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from ..functions.geo import EARTH_RADIUS_KM, great_circle_km
 
 OFFSETS_3D = list(itertools.product((-1, 0, 1), repeat=3))
+#: Room for rounding at the edge of a cube, in km.
+EDGE_KM = 1e-6
 
 
 def _xyz(lat: Column, lon: Column) -> list[Column]:
@@ -33,13 +35,12 @@ def grid_cell(lat: Column, lon: Column, cell_km: float | Column) -> list[Column]
     return [F.floor(c / cell_km).cast("bigint") for c in _xyz(lat, lon)]
 
 
-def _offsets(time_offsets: tuple[int, ...]) -> Column:
-    structs = [
-        F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"), F.lit(dt).alias("dt"))
-        for dx, dy, dz in OFFSETS_3D
-        for dt in time_offsets
-    ]
-    return F.array(*structs)
+def reached_cells(df: DataFrame, lat: str, lon: str, cell_km: float | Column, reach_km: float | Column, names: list[str]) -> DataFrame:
+    """Each row of ``df`` once for every cube of side ``cell_km`` with a place at most ``reach_km`` away; ``names`` take its coordinates."""
+    for name, c in zip(names, _xyz(F.col(lat), F.col(lon))):
+        first, last = (F.floor((c + side * (reach_km + EDGE_KM)) / cell_km).cast("bigint") for side in (-1, 1))
+        df = df.select("*", F.explode(F.sequence(first, last)).alias(name))
+    return df
 
 
 def pairs_within(
@@ -53,40 +54,28 @@ def pairs_within(
     ``max_km`` apart (and at most ``max_seconds`` apart in time), each pair once with
     ``a_id < b_id``. Returns a_id, b_id, dist_km and ``a_``/``b_`` copies of ``payload``."""
     payload = payload or []
-    cell = grid_cell(F.col("lat"), F.col("lon"), float(max_km))
+    width_us = int(max_seconds * 1_000_000) if time_col else 0
+    side_km, bucket_us = (4.0 * max_km, max(1, 4 * width_us)) if time_col else (2.0 * max_km, 1)
     keyed = points.select(
-        "id", "lat", "lon", *payload,
-        *([F.col(time_col).alias("_t")] if time_col else []),
-        cell[0].alias("cx"), cell[1].alias("cy"), cell[2].alias("cz"),
+        "id", "lat", "lon", *payload, (F.unix_micros(time_col) if time_col else F.lit(0).cast("bigint")).alias("_t")
     )
-    time_offsets = (0,)
-    if time_col:
-        width_us = int(max_seconds * 1_000_000)
-        keyed = keyed.withColumn("tb", F.floor(F.unix_micros("_t") / F.lit(width_us)).cast("bigint"))
-        # Probing the next bucket only finds each cross-bucket pair once, from its earlier
-        # point; pairs inside one bucket are found from both sides and kept once by id.
-        time_offsets = (0, 1)
-    else:
-        keyed = keyed.withColumn("tb", F.lit(0).cast("bigint"))
-    home = keyed.select(*[F.col(c).alias(f"b_{c}") for c in keyed.columns])
-    probes = keyed.withColumn("o", F.explode(_offsets(time_offsets))).select(
-        *[F.col(c).alias(f"a_{c}") for c in keyed.columns],
-        (F.col("cx") + F.col("o.dx")).alias("kx"),
-        (F.col("cy") + F.col("o.dy")).alias("ky"),
-        (F.col("cz") + F.col("o.dz")).alias("kz"),
-        (F.col("tb") + F.col("o.dt")).alias("kt"),
-        F.col("o.dt").alias("dt"),
+    bucket = lambda t: F.floor(t / F.lit(bucket_us)).cast("bigint")
+    cell = grid_cell(F.col("lat"), F.col("lon"), side_km)
+    home = keyed.select(
+        *[F.col(c).alias(f"b_{c}") for c in keyed.columns],
+        cell[0].alias("kx"), cell[1].alias("ky"), cell[2].alias("kz"), bucket(F.col("_t")).alias("kt"),
     )
-    joined = probes.join(
-        home,
-        (F.col("kx") == F.col("b_cx")) & (F.col("ky") == F.col("b_cy")) & (F.col("kz") == F.col("b_cz"))
-        & (F.col("kt") == F.col("b_tb")) & ((F.col("dt") == 1) | (F.col("a_id") < F.col("b_id"))),
+    # A point looks ahead in time only, so each pair is found once, from its earlier point.
+    probes = reached_cells(keyed, "lat", "lon", side_km, float(max_km), ["kx", "ky", "kz"])
+    probes = probes.select("*", F.explode(F.sequence(bucket(F.col("_t")), bucket(F.col("_t") + width_us))).alias("kt"))
+    probes = probes.select(*[F.col(c).alias(f"a_{c}") for c in keyed.columns], "kx", "ky", "kz", "kt")
+    # Never broadcast: the planner takes exploded rows for as few as the points.
+    joined = probes.hint("merge").join(home, ["kx", "ky", "kz", "kt"]).where(
+        ((F.col("b__t") > F.col("a__t")) & (F.col("a_id") != F.col("b_id")) | (F.col("b__t") == F.col("a__t")) & (F.col("a_id") < F.col("b_id")))
+        & (F.col("b__t") - F.col("a__t") <= width_us)
     )
     dist = great_circle_km(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon"))
     out = joined.withColumn("dist_km", dist).where(F.col("dist_km") <= max_km)
-    if time_col:
-        gap_us = F.abs(F.unix_micros("a__t") - F.unix_micros("b__t"))
-        out = out.where(gap_us <= int(max_seconds * 1_000_000))
     swap = F.col("a_id") > F.col("b_id")
 
     def side(first: str, second: str, name: str) -> Column:

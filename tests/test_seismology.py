@@ -5,6 +5,7 @@ from datetime import datetime, timedelta, timezone
 import numpy as np
 import pytest
 
+from temblor.operators.spatial import pairs_within
 from temblor.plans import seismology as S
 from temblor.sources import tables
 
@@ -147,6 +148,14 @@ def test_declustering_chain(spark, scratch):
     assert got == brute_declustering(load_points(spark, base))
 
 
+def test_close_pairs_are_found_without_broadcasting_cells(spark):
+    rows = [("a", 0.0, 179.9, T0), ("b", 0.0, -179.9, T0 + timedelta(seconds=16)), ("c", 0.0, -179.9, T0 - timedelta(seconds=17))]
+    points = spark.createDataFrame(rows, "id string, lat double, lon double, t timestamp")
+    pairs = pairs_within(points, 100.0, "t", 16)
+    assert [(r.a_id, r.b_id) for r in pairs.collect()] == [("a", "b")]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_dbscan_matches_brute_force(spark, data_root, scale):
     base = f"{data_root}/{scale}"
