@@ -9,14 +9,11 @@ reaches) through an equi-join, and the exact haversine distance filters the cand
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import EARTH_RADIUS_KM, great_circle_km
 
-OFFSETS_3D = list(itertools.product((-1, 0, 1), repeat=3))
 #: Room for rounding at the edge of a cube, in km.
 EDGE_KM = 1e-6
 

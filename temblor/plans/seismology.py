@@ -4,15 +4,16 @@ aftershock declustering and density clustering of recent epicentres."""
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import configure, resolve_as_of, run_dir, shared_root
-from ..functions.geo import great_circle_km
+from ..functions.geo import EARTH_RADIUS_KM, great_circle_km
 from ..functions.numbers import finite_or_nan
 from ..operators.components import connected_components
-from ..operators.spatial import OFFSETS_3D, grid_cell, pairs_within
+from ..operators.spatial import grid_cell, pairs_within, reached_cells
 from ..operators.survivors import first_per_key
 from ..sources import tables
 from ..sources.storage import written
@@ -65,6 +66,8 @@ def quake_catalogue(
 # -- aftershock declustering (windows growing with magnitude) -------------------------
 
 DAY_MS = 86_400_000
+#: At most about this many events of the largest magnitudes are settled first; each later band reaches four times as many.
+FIRST_BAND = 20_000
 
 
 def window_km(m: float) -> float:
@@ -88,79 +91,60 @@ def _window_ms_col(m: Column) -> Column:
     return days * F.lit(float(DAY_MS))
 
 
-def _class_bounds(lowest: int, highest: int) -> list[tuple[int, float, float]]:
-    """Per whole-magnitude class c (M in [c, c+1)): the largest space and time window
-    any member can have. T jumps down at 6.5, so both sides of the jump are checked."""
-    out = []
-    for c in range(lowest, highest + 1):
-        top = c + 1
-        days = [window_days(top)]
-        if c < 6.5 <= top:
-            days.append(10 ** (0.5409 * 6.5 - 0.547))
-        out.append((c, window_km(top), max(days) * DAY_MS))
-    return out
+def _in_windows(first: DataFrame, others: DataFrame, km: float, ms: float) -> DataFrame:
+    """Pairs (order_i, j): an event of ``others`` in the space-time window of an event of ``first`` that is no smaller.
 
-
-def _window_pairs(points: DataFrame, classes: list[tuple[int, float, float]]) -> DataFrame:
-    """Directed pairs (i, j): j at most M_i, after i by at most T(M_i), within L(M_i).
-
-    Candidates meet through an equi-join on (class of i, time bucket, grid cube): for
-    class c, buckets are as wide as the class's longest window and cubes as wide as its
-    largest radius, so i probes its own and the next bucket and the 27 cubes around it.
-    Each j is indexed under every class at or above its own.
+    No window of ``first`` is wider than ``km`` or longer than ``ms``. Both sides meet through an equi-join on
+    cubes and time buckets of about these sizes.
     """
-    lowest, highest = classes[0][0], classes[-1][0]
-    cube_km = F.array(*[F.lit(km) for _, km, _ in classes])
-    bucket_ms = F.array(*[F.lit(ms) for _, _, ms in classes])
-
-    def keyed(df: DataFrame, cls: Column) -> DataFrame:
-        slot = cls - F.lit(lowest)
-        cell = grid_cell(F.col("lat"), F.col("lon"), cube_km[slot])
-        return df.select(
-            "*",
-            cls.alias("k_c"),
-            F.floor(F.col("t") / bucket_ms[slot]).cast("bigint").alias("k_t"),
-            cell[0].alias("k_x"), cell[1].alias("k_y"), cell[2].alias("k_z"),
-        )
-
-    index = keyed(
-        points.withColumn("_c", F.explode(F.sequence(F.col("cls"), F.lit(highest)))), F.col("_c")
-    ).select(
-        F.col("id").alias("j"), F.col("m").alias("m_j"), F.col("t").alias("t_j"),
-        F.col("lat").alias("lat_j"), F.col("lon").alias("lon_j"), "k_c", "k_t", "k_x", "k_y", "k_z",
+    side_km, bucket_ms = 2 * km, max(1.0, ms)
+    bucket = lambda t: F.floor(t / F.lit(bucket_ms)).cast("bigint")
+    cell = grid_cell(F.col("lat"), F.col("lon"), side_km)
+    home = others.select(
+        F.col("id").alias("j"), F.col("m").alias("m_j"), F.col("t").alias("t_j"), F.col("lat").alias("lat_j"), F.col("lon").alias("lon_j"),
+        cell[0].alias("kx"), cell[1].alias("ky"), cell[2].alias("kz"), bucket(F.col("t")).alias("kt"),
     )
-    offsets = F.array(*[
-        F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"), F.lit(dt).alias("dt"))
-        for dx, dy, dz in OFFSETS_3D for dt in (0, 1)
-    ])
-    probes = keyed(points, F.col("cls")).withColumn("o", F.explode(offsets)).select(
-        F.col("id").alias("i"), F.col("m").alias("m_i"), F.col("t").alias("t_i"),
-        F.col("lat").alias("lat_i"), F.col("lon").alias("lon_i"), F.col("order_key").alias("order_i"),
-        "k_c", (F.col("k_t") + F.col("o.dt")).alias("k_t"),
-        (F.col("k_x") + F.col("o.dx")).alias("k_x"), (F.col("k_y") + F.col("o.dy")).alias("k_y"),
-        (F.col("k_z") + F.col("o.dz")).alias("k_z"),
+    probes = first.select(
+        F.struct((-F.col("m")).alias("neg_m"), "t_us", "id").alias("order_i"),
+        F.col("m").alias("m_i"), F.col("t").alias("t_i"), F.col("lat").alias("lat_i"), F.col("lon").alias("lon_i"),
     )
-    pairs = probes.join(index, ["k_c", "k_t", "k_x", "k_y", "k_z"])
+    probes = reached_cells(probes, "lat_i", "lon_i", side_km, F.least(_window_km_col(F.col("m_i")), F.lit(km)), ["kx", "ky", "kz"])
+    last = bucket(F.col("t_i") + F.least(_window_ms_col(F.col("m_i")), F.lit(ms)))
+    probes = probes.select("*", F.explode(F.sequence(bucket(F.col("t_i")), last)).alias("kt"))
     dt = F.col("t_j") - F.col("t_i")
     within = (
-        (F.col("j") != F.col("i"))
-        & (F.col("m_j") <= F.col("m_i"))
+        (F.col("m_j") <= F.col("m_i"))
         & (dt > 0)
         & (dt <= _window_ms_col(F.col("m_i")))
         & (great_circle_km(F.col("lat_i"), F.col("lon_i"), F.col("lat_j"), F.col("lon_j")) <= _window_km_col(F.col("m_i")))
     )
-    return pairs.where(within).select("i", "j", "order_i")
+    # Never broadcast: the planner takes exploded rows for as few as the events.
+    return probes.hint("merge").join(home, ["kx", "ky", "kz", "kt"]).where(within).select("order_i", "j")
 
 
-def aftershock_declustering(spark: SparkSession, base_dir: str, max_rounds: int = 10_000) -> DataFrame:
+def _mainshocks(band: DataFrame, km: float, ms: float) -> DataFrame:
+    """The mainshocks among events that no larger mainshock has taken.
+
+    An event in no other's window is a mainshock, and what lies in its window is not. Without those, further
+    events are in no window, until no pair is left.
+    """
+    pairs = written(_in_windows(band, band, km, ms).select(F.col("order_i.id").alias("i"), "j"), "declustering")
+    while not pairs.isEmpty():
+        free = pairs.select("i").distinct().join(pairs.select(F.col("j").alias("i")), "i", "left_anti")
+        taken = written(pairs.join(free, "i", "left_semi").select("j").distinct(), "declustering")
+        band = band.join(taken.withColumnRenamed("j", "id"), "id", "left_anti")
+        pairs = written(pairs.join(taken, "j", "left_anti").join(taken.withColumnRenamed("j", "i"), "i", "left_anti"), "declustering")
+    return band
+
+
+def aftershock_declustering(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gardner-Knopoff style declustering. Events are visited by magnitude descending,
     then time, then id; an unassigned event becomes a mainshock and takes every
     unassigned later event of no larger magnitude inside its space-time window.
 
-    The sequential visit is resolved in parallel rounds over the window pairs: an
-    event's fate is its first in-window predecessor (in visit order) that is a
-    mainshock; it is decided once all predecessors before that one are decided, and it
-    is a mainshock when none of its predecessors is one.
+    The visit goes by bands of magnitude, the largest first. The mainshocks of a band take their
+    aftershocks of all magnitudes before the next band starts, so most events are never compared with
+    each other: in a dense zone there are few mainshocks, however many events.
     """
     configure(spark)
     shared_root(spark)
@@ -168,44 +152,34 @@ def aftershock_declustering(spark: SparkSession, base_dir: str, max_rounds: int
         F.col("event_time").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
         & finite_or_nan(F.col("magnitude"))
     )
-    points = events.select(
+    left = written(events.select(
         "id",
         F.col("magnitude").alias("m"),
         F.unix_millis("event_time").alias("t"),
+        F.unix_micros("event_time").alias("t_us"),
         F.col("latitude").alias("lat"),
         F.col("longitude").alias("lon"),
-        F.floor("magnitude").cast("int").alias("cls"),
-        F.struct((-F.col("magnitude")).alias("neg_m"), F.unix_micros("event_time").alias("t_us"), F.col("id")).alias(
-            "order_key"
-        ),
-    ).checkpoint(eager=True)
-    bounds = points.agg(F.min("cls"), F.max("cls")).first()
-    if bounds[0] is None:
+    ), "declustering")
+    n, span = left.agg(F.count(F.lit(1)), F.max("t") - F.min("t")).first()
+    shares = [1 - 0.25**k for k in range(1, 64) if n * 0.25**k >= FIRST_BAND / 4]
+    lowest = left.agg(F.percentile_approx("m", shares, 10_000)).first()[0] if shares else []
+    settled = []
+    for bound in [*sorted(set(lowest), reverse=True), None]:
+        band = left if bound is None else left.where(F.col("m") >= bound)
+        km, ms = band.agg(F.max(_window_km_col(F.col("m"))), F.max(_window_ms_col(F.col("m")))).first()
+        if km is None:
+            continue
+        km, ms = min(km, 2 * EARTH_RADIUS_KM), min(ms, float(span))
+        mainshocks = written(_mainshocks(band, km, ms), "declustering")
+        others = left.join(mainshocks.select("id"), "id", "left_anti")
+        first = _in_windows(mainshocks, others, km, ms).groupBy("j").agg(F.min("order_i").alias("first"))
+        aftershocks = written(first.select(F.col("j").alias("id"), F.col("first.id").alias("mainshock_id")), "declustering")
+        settled += [mainshocks.select("id", F.col("id").alias("mainshock_id"), F.lit(True).alias("is_mainshock")), aftershocks.withColumn("is_mainshock", F.lit(False))]
+        if bound is not None:
+            left = written(others.join(aftershocks, "id", "left_anti"), "declustering")
+    if not settled:
         return spark.createDataFrame([], "id string, mainshock_id string, is_mainshock boolean")
-    edges = _window_pairs(points, _class_bounds(bounds[0], bounds[1])).checkpoint(eager=True)
-
-    state = points.select("id", F.lit(None).cast("string").alias("mainshock_id"), F.lit(None).cast("boolean").alias("is_mainshock"))
-    state = state.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        undecided = state.where(F.col("is_mainshock").isNull()).select(F.col("id").alias("j"))
-        if undecided.limit(1).count() == 0:
-            return state
-        # Predecessors that are not known aftershocks; the first of them settles j.
-        preds = edges.join(undecided, "j").join(
-            state.select(F.col("id").alias("i"), F.col("is_mainshock").alias("i_main")), "i"
-        ).where(F.col("i_main").isNull() | F.col("i_main"))
-        first = preds.groupBy("j").agg(F.min(F.struct("order_i", "i_main", "i")).alias("f"))
-        settled = undecided.join(first, "j", "left").select(
-            F.col("j").alias("id"),
-            F.when(F.col("f").isNull(), F.col("j")).when(F.col("f.i_main"), F.col("f.i")).alias("new_main"),
-            F.when(F.col("f").isNull(), F.lit(True)).when(F.col("f.i_main"), F.lit(False)).alias("new_flag"),
-        )
-        state = state.join(settled, "id", "left").select(
-            "id",
-            F.coalesce("mainshock_id", "new_main").alias("mainshock_id"),
-            F.coalesce("is_mainshock", "new_flag").alias("is_mainshock"),
-        ).checkpoint(eager=True)
-    raise RuntimeError(f"declustering did not settle in {max_rounds} rounds")
+    return reduce(DataFrame.unionByName, settled)
 
 
 # -- density clustering of recent epicentres -------------------------------------------

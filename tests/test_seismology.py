@@ -148,6 +148,22 @@ def test_declustering_chain(spark, scratch):
     assert got == brute_declustering(load_points(spark, base))
 
 
+def test_dense_aftershocks_are_not_compared_with_each_other(spark, scratch, monkeypatch):
+    rows = [event("main", 7.0, lat=0.0)] + [event(f"a{n:03}", 1.0 + n % 30 / 10, minutes=1 + n / 100, lat=0.01) for n in range(300)]
+    base = write_tables(spark, scratch, quake_events=rows)
+    pairs, written = [], S.written
+
+    def counting(df, job):
+        kept = written(df, job)
+        pairs.append(kept.count() if kept.columns == ["i", "j"] else 0)
+        return kept
+
+    monkeypatch.setattr(S, "FIRST_BAND", 10)
+    monkeypatch.setattr(S, "written", counting)
+    got = {r["id"]: (r["mainshock_id"], r["is_mainshock"]) for r in S.aftershock_declustering(spark, base).collect()}
+    assert got == brute_declustering(load_points(spark, base)) and sum(pairs) < 1000
+
+
 def test_close_pairs_are_found_without_broadcasting_cells(spark):
     rows = [("a", 0.0, 179.9, T0), ("b", 0.0, -179.9, T0 + timedelta(seconds=16)), ("c", 0.0, -179.9, T0 - timedelta(seconds=17))]
     points = spark.createDataFrame(rows, "id string, lat double, lon double, t timestamp")
