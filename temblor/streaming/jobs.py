@@ -41,7 +41,7 @@ def _seeded(spark: SparkSession, base_dir: str, stores_root: str | None, job: st
     return stores
 
 
-def stream_consume(spark: SparkSession, base_dir: str, max_files: int = 1, stores_root: str | None = None) -> DataFrame:
+def stream_consume(spark: SparkSession, base_dir: str, max_files: int | None = None, stores_root: str | None = None) -> DataFrame:
     """Consume the log as a checkpointed stream in bounded batches; returns the lake
     rows the stream appended (rejects are in quarantine)."""
     configure(spark)
@@ -52,7 +52,7 @@ def stream_consume(spark: SparkSession, base_dir: str, max_files: int = 1, store
 
 
 def stream_incremental_load(
-    spark: SparkSession, base_dir: str, max_files: int = 1, stores_root: str | None = None
+    spark: SparkSession, base_dir: str, max_files: int | None = None, stores_root: str | None = None
 ) -> DataFrame:
     """The continuous load: ids waiting in the lake are merged first, then each log
     batch is validated into the lake and its new ids merged. Returns the events table."""
@@ -64,7 +64,7 @@ def stream_incremental_load(
 
 
 def stream_restart_resume(
-    spark: SparkSession, base_dir: str, max_files: int = 1, stores_root: str | None = None
+    spark: SparkSession, base_dir: str, max_files: int | None = None, stores_root: str | None = None
 ) -> DataFrame:
     """Stop the incremental load between its first batch's lake write and merge, then
     restart from the same checkpoint until drained. Returns the events table."""
@@ -86,7 +86,7 @@ def stream_restart_resume(
 
 
 def stream_running_stats(
-    spark: SparkSession, base_dir: str, max_files: int = 1, stores_root: str | None = None
+    spark: SparkSession, base_dir: str, max_files: int | None = None, stores_root: str | None = None
 ) -> DataFrame:
     """Keep the events table's summary current as the incremental load merges batches:
     one stats row is stored per merged batch; returns the latest. Each part of the table has its

@@ -14,8 +14,7 @@ from ..operators import messages as msg
 from ..operators.serving import stage
 from ..sources.merging import insert_new
 from ..sources.stores import Stores
-from .runner import drain
-from .slices import SLICE_ROWS, list_slices, read_slices, slice_stream
+from .slices import SLICE_ROWS, drain_log
 
 BatchHook = Callable[[int, str], None]
 
@@ -34,8 +33,8 @@ def consume_log(
     hook: BatchHook | None = None,
     slice_rows: int = SLICE_ROWS,
 ) -> dict[str, int]:
-    """Drain the message log at ``log_path`` into ``stores``, in batches of ``max_files`` ranges
-    of at most ``slice_rows`` rows; returns how many rows this call pulled, saved, rejected and,
+    """Drain the message log at ``log_path`` into ``stores``, in batches of at most
+    ``slice_rows`` rows or, with ``max_files``, of so many ranges of at most that size; returns how many rows this call pulled, saved, rejected and,
     with ``merge``, inserted.
 
     Per batch: accepted rows go to the lake and rejects to quarantine; with ``merge``,
@@ -45,12 +44,10 @@ def consume_log(
     ``counts`` under its tag.
     """
     total = dict.fromkeys(("pulled", "saved", "rejected") + (("inserted",) if merge else ()), 0)
-    ranges = stores.checkpoint(f"{stream}-slices")
-    list_slices(spark, log_path, ranges, slice_rows)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(stream, batch_id)
-        judged = msg.judge_messages(read_slices(spark, batch)).persist()
+        judged = msg.judge_messages(batch).persist()
         try:
             saved = stores.lake.write_slice(msg.lake_rows(judged), tag)
             rejected = stores.quarantine.write_slice(msg.quarantine_rows(judged), tag)
@@ -68,7 +65,7 @@ def consume_log(
         finally:
             judged.unpersist()
 
-    drain(slice_stream(spark, ranges, max_files or 1), handle, stores.checkpoint(stream), stream)
+    drain_log(spark, log_path, handle, stores.checkpoint(stream), stream, max_files, slice_rows)
     return total
 
 

@@ -47,6 +47,15 @@ def test_one_large_file_drains_in_bounded_batches(spark, scratch):
     assert stores.lake.read(spark).select("id").distinct().count() == stores.lake.read(spark).count() == 100
 
 
+def test_small_files_load_in_full_batches(spark, scratch):
+    for n in range(6):
+        spark.createDataFrame([message(n, 1000 + n), message(10 + n, 1000 + n)], MESSAGES).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+    stores = Stores(f"{scratch}/stores")
+    setup(spark, stores)
+    assert consume_log(spark, f"{scratch}/log", stores, "packed", slice_rows=5)["pulled"] == 12
+    assert sorted(r.n_rows for r in stores.counts.read(spark).where("stage = 'saved'").collect()) == [4, 4, 4]
+
+
 def test_small_merges_skip_slices_without_their_ids(spark, scratch):
     base = write_tables(spark, f"{scratch}/tables", quake_events=[event(f"old{n}", 4.0 + n / 100) for n in range(50)])
     stores = Stores(f"{scratch}/stores", events_base=f"{base}/quake_events.parquet")
