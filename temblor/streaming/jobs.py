@@ -17,6 +17,7 @@ from ..sources.merging import cover_base, summary
 from ..sources.stores import SEED, Store, Stores, setup
 from .load import batch_tag, consume_log, merge_waiting
 from .runner import drain, read_stream
+from .slices import drain_log
 
 WINDOW_MINUTES = 15
 # A batch under this many rows is checked against large id sets through a broadcast.
@@ -138,7 +139,7 @@ def stream_snapshot_ingest(
     return stores.archive.read(spark)
 
 
-def _first_accepted(stores_root: str, spark: SparkSession, base_dir: str, max_files: int, name: str) -> Store:
+def _first_accepted(stores_root: str, spark: SparkSession, base_dir: str, max_files: int | None, name: str) -> Store:
     """Stream the log and keep each id's first accepted delivery (smallest arrival_ms,
     then smaller message_id, then values ascending) in a store; rows never change."""
     first_rows = Store(f"{stores_root}/first_deliveries", schemas.schema(
@@ -151,16 +152,19 @@ def _first_accepted(stores_root: str, spark: SparkSession, base_dir: str, max_fi
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(name, batch_id)
         accepted = msg.accepted(msg.judge_messages(batch)).select("message_id", *schemas.LAKE_COLUMNS)
-        firsts = first_per_key(accepted, ["id"], order)
-        seen = first_rows.read(spark, exclude_tag=tag).select("id")
-        first_rows.write_slice(absent_from(firsts, seen, BATCH_ROWS), tag)
+        # Kept for the checks and the write; losing it only means judging the batch again.
+        firsts = first_per_key(accepted, ["id"], order).persist()
+        try:
+            seen = first_rows.read(spark, exclude_tag=tag).select("id")
+            first_rows.write_slice(absent_from(firsts, seen, BATCH_ROWS), tag)
+        finally:
+            firsts.unpersist()
 
-    stream = read_stream(spark, _log_path(base_dir), schemas.MESSAGES, max_files)
-    drain(stream, handle, f"{stores_root}/checkpoints/{name}", name)
+    drain_log(spark, _log_path(base_dir), handle, f"{stores_root}/checkpoints/{name}", name, max_files)
     return first_rows
 
 
-def stream_dedup_events(spark: SparkSession, base_dir: str, max_files: int = 1, stores_root: str | None = None) -> DataFrame:
+def stream_dedup_events(spark: SparkSession, base_dir: str, max_files: int | None = None, stores_root: str | None = None) -> DataFrame:
     """Each event id once, at its first accepted delivery in the log stream."""
     configure(spark)
     root = stores_root or run_dir(spark, "stream_dedup_events")
@@ -169,7 +173,7 @@ def stream_dedup_events(spark: SparkSession, base_dir: str, max_files: int = 1,
 
 
 def stream_hourly_event_counts(
-    spark: SparkSession, base_dir: str, max_files: int = 1, stores_root: str | None = None
+    spark: SparkSession, base_dir: str, max_files: int | None = None, stores_root: str | None = None
 ) -> DataFrame:
     """Distinct events per event-time hour, each counted once in the hour of its first
     accepted delivery, however late it arrives."""

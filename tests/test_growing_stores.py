@@ -1,6 +1,7 @@
 """Logs read range by range, merges that read few slices, stored sums, and counts of every job. All events are made up."""
 
 import json
+import os
 from datetime import timedelta
 
 import pytest
@@ -12,6 +13,7 @@ from temblor.schemas import EVENTS, MESSAGES, STAGING
 from temblor.sources import merging
 from temblor.sources.stores import Stores, setup
 from temblor.streaming import jobs as streams
+from temblor.streaming import jobs
 from temblor.streaming.load import consume_log
 
 from .tables import T0, event, write_tables
@@ -56,6 +58,15 @@ def test_small_files_load_in_full_batches(spark, scratch):
     assert sorted(r.n_rows for r in stores.counts.read(spark).where("stage = 'saved'").collect()) == [4, 4, 4]
 
 
+def test_many_small_files_share_a_batch(spark, scratch):
+    base = write_tables(spark, f"{scratch}/tables")
+    for n in range(6):
+        spark.createDataFrame([message(n, 1000 + n), message(10 + n, 1000 + n, "same")], MESSAGES).coalesce(1).write.mode("append").parquet(f"{base}/feed_messages.parquet")
+    events = jobs.stream_dedup_events(spark, base, stores_root=f"{scratch}/firsts").collect()
+    assert sorted(r.id for r in events) == [*(f"e{n}" for n in range(6)), "same"]
+    assert os.listdir(f"{scratch}/firsts/first_deliveries") == ["batch=dedup-00000000"]
+
+
 def test_small_merges_skip_slices_without_their_ids(spark, scratch):
     base = write_tables(spark, f"{scratch}/tables", quake_events=[event(f"old{n}", 4.0 + n / 100) for n in range(50)])
     stores = Stores(f"{scratch}/stores", events_base=f"{base}/quake_events.parquet")
