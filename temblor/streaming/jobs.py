@@ -186,7 +186,7 @@ def stream_hourly_event_counts(
 
 
 def stream_arrival_windows(
-    spark: SparkSession, base_dir: str, max_files: int = 1, minutes: int = WINDOW_MINUTES, stores_root: str | None = None
+    spark: SparkSession, base_dir: str, max_files: int | None = None, minutes: int = WINDOW_MINUTES, stores_root: str | None = None
 ) -> DataFrame:
     """Messages, accepted, rejected and distinct events per arrival window of the log
     stream. Each batch stores per-(window, id) partial counts; the result merges them,
@@ -210,8 +210,7 @@ def stream_arrival_windows(
         )
         partials.write_slice(part, batch_tag("windows", batch_id))
 
-    stream = read_stream(spark, _log_path(base_dir), schemas.MESSAGES, max_files)
-    drain(stream, handle, f"{root}/checkpoints/windows", "windows")
+    drain_log(spark, _log_path(base_dir), handle, f"{root}/checkpoints/windows", "windows", max_files)
     return partials.read(spark).groupBy("window_start").agg(
         F.sum("messages").cast("bigint").alias("messages"),
         F.sum("accepted").cast("bigint").alias("accepted"),
