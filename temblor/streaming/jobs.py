@@ -220,7 +220,7 @@ def stream_arrival_windows(
 
 
 def stream_strong_alerts(
-    spark: SparkSession, base_dir: str, threshold: float = 4.0, max_files: int = 1, stores_root: str | None = None
+    spark: SparkSession, base_dir: str, threshold: float = 4.0, max_files: int | None = None, stores_root: str | None = None
 ) -> DataFrame:
     """One alert per event the events table lacks, at its first accepted delivery with
     magnitude at or above ``threshold``; later deliveries never alert again."""
@@ -238,14 +238,17 @@ def stream_strong_alerts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag("alerts", batch_id)
         strong = msg.accepted(msg.judge_messages(batch)).where(F.col("magnitude") >= F.lit(threshold))
-        fresh = absent_from(strong, known_ids, BATCH_ROWS)
-        fresh = absent_from(fresh, alerts.read(spark, exclude_tag=tag).select("id"), BATCH_ROWS)
-        first = first_per_key(fresh, ["id"], order)
-        alerts.write_slice(
-            first.select("id", "magnitude", "place", "event_time", F.col("arrival_ms").alias("alert_arrival_ms")), tag
-        )
+        # One row for each id, kept for the checks and the write.
+        first = first_per_key(strong, ["id"], order).persist()
+        try:
+            known = known_ids.unionByName(alerts.read(spark, exclude_tag=tag).select("id"))
+            fresh = absent_from(first, known, BATCH_ROWS)
+            alerts.write_slice(
+                fresh.select("id", "magnitude", "place", "event_time", F.col("arrival_ms").alias("alert_arrival_ms")), tag
+            )
+        finally:
+            first.unpersist()
 
-    stream = read_stream(spark, _log_path(base_dir), schemas.MESSAGES, max_files)
-    drain(stream, handle, f"{root}/checkpoints/alerts", "alerts")
+    drain_log(spark, _log_path(base_dir), handle, f"{root}/checkpoints/alerts", "alerts", max_files)
     return alerts.read(spark)
 
