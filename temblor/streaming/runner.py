@@ -10,13 +10,16 @@ from pyspark.sql.types import StructType
 from ..sources.storage import stream_source_path
 
 
+#: Most bytes of files in a batch, unless their number is given.
+BATCH_BYTES = 256 << 20
+
+
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None) -> DataFrame:
     """A file stream over ``path`` (a folder, or one file) taking at most ``max_files``
-    files per batch, oldest first."""
+    files per batch, or as many as have ``BATCH_BYTES`` together, oldest first."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(stream_source_path(spark, path))
+    bound = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.option(*bound).parquet(stream_source_path(spark, path))
 
 
 def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:
