@@ -24,6 +24,8 @@ from .runner import drain
 
 #: Most rows of a range, and of a batch of small ranges.
 SLICE_ROWS = 1_000_000
+#: Most rows of a batch that one task gets. Spark gives a row group to one task, and a whole batch may lie in one.
+TASK_ROWS = 25_000
 SLICES = schemas.schema(("path", "string"), ("first_row", "bigint"), ("last_row", "bigint"), ("first_ms", "bigint"), ("last_ms", "bigint"), ("whole", "boolean"))
 
 
@@ -77,14 +79,15 @@ def slice_stream(spark: SparkSession, folder: str, per_batch: int = 1) -> DataFr
 
 
 def read_slices(spark: SparkSession, ranges: DataFrame) -> DataFrame:
-    """The log rows of a batch of ranges."""
+    """The log rows of a batch of ranges, dealt evenly to tasks: judging a message costs far more than moving it."""
     parts = ranges.collect()
     whole = [r.path for r in parts if r.whole]
     rows = spark.read.schema(schemas.MESSAGES).parquet(*whole) if whole else spark.createDataFrame([], schemas.MESSAGES)
     for r in (r for r in parts if not r.whole):
         one = spark.read.schema(schemas.MESSAGES).parquet(r.path).where(F.col("_metadata.row_index").between(r.first_row, r.last_row))
         rows = rows.unionByName(one if r.first_ms is None else one.where(F.col("arrival_ms").between(r.first_ms, r.last_ms)))
-    return rows
+    tasks = -(-sum(r.last_row - r.first_row + 1 for r in parts) // TASK_ROWS)
+    return rows.repartition(tasks) if tasks > 1 else rows
 
 
 def drain_log(

@@ -14,6 +14,7 @@ from temblor.sources import merging
 from temblor.sources.stores import Stores, setup
 from temblor.streaming import jobs as streams
 from temblor.streaming import jobs
+from temblor.streaming import slices
 from temblor.streaming.load import consume_log
 
 from .tables import T0, event, write_tables
@@ -49,6 +50,15 @@ def test_one_large_file_drains_in_bounded_batches(spark, scratch):
     assert stores.lake.read(spark).select("id").distinct().count() == stores.lake.read(spark).count() == 100
 
 
+def test_a_batch_from_one_file_is_dealt_to_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(slices, "TASK_ROWS", 5)
+    spark.createDataFrame([message(n, 1000 + n) for n in range(40)], MESSAGES).coalesce(1).write.parquet(f"{scratch}/log")
+    slices.list_slices(spark, f"{scratch}/log", f"{scratch}/list")
+    rows = slices.read_slices(spark, spark.read.schema(slices.SLICES).json(f"{scratch}/list"))
+    tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 8 and sum(t["count"] for t in tasks) == 40
+
+
 def test_small_files_load_in_full_batches(spark, scratch):
     for n in range(6):
         spark.createDataFrame([message(n, 1000 + n), message(10 + n, 1000 + n)], MESSAGES).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
