@@ -99,15 +99,15 @@ def _frequencies(described: DataFrame) -> np.ndarray:
         for batch in batches:
             for part, packed in zip(batch.column("part").to_pylist(), batch.column("counters").to_pylist()):
                 sums[part] = sums.get(part, 0) + np.frombuffer(zlib.decompress(packed), np.uint32).astype(np.int64)
-        yield pa.RecordBatch.from_pydict(
-            {"part": pa.array(list(sums), pa.int32()), "counters": pa.array([x.tobytes() for x in sums.values()], pa.binary())}
-        )
+        # Scaled here, so that a quarter of the bytes is gathered.
+        scaled = [(np.log2(x + 1) * 1024).astype(np.uint16).tobytes() for x in sums.values()]
+        yield pa.RecordBatch.from_pydict({"part": pa.array(list(sums), pa.int32()), "counters": pa.array(scaled, pa.binary())})
 
     parts = described.where("part is not null").select("part", "counters")
-    total = np.zeros(COUNTERS, np.int64)
+    scale = np.zeros(COUNTERS, np.uint16)
     for row in parts.repartition(COUNTERS // PART, "part").mapInArrow(add, "part int, counters binary").collect():
-        total[row.part * PART : (row.part + 1) * PART] = np.frombuffer(row.counters, np.int64)
-    return (np.log2(total + 1) * 1024).astype(np.uint16)
+        scale[row.part * PART : (row.part + 1) * PART] = np.frombuffer(row.counters, np.uint16)
+    return scale
 
 
 def _postings(docs: DataFrame, words: int, percent: int, frequencies: np.ndarray) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -257,3 +258,15 @@ def test_class_prior_from_trusted_and_unlabelled_scores(share):
     good, bad = (lambda n: rng.normal(2, 1, n)), (lambda n: rng.normal(-2, 1, n))
     found = quality.class_prior(good(2000), np.concatenate([good(int(4000 * share)), bad(int(4000 * (1 - share)))]))
     assert abs(found - share) < 0.05
+
+
+def test_shingle_counts_take_little_memory_to_gather(spark):
+    docs = spark.range(400).selectExpr("id as doc_id", "id as row_key", "concat_ws(' ', transform(sequence(1, 40), x -> hash(id, x))) as text")
+    described = jaccard_join._described(docs, 4)
+    tracemalloc.start()
+    try:
+        scale = jaccard_join._frequencies(described)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert scale.dtype == np.uint16 and np.count_nonzero(scale) > 10_000 and peak < 64 << 20
