@@ -91,50 +91,52 @@ def _window_ms_col(m: Column) -> Column:
     return days * F.lit(float(DAY_MS))
 
 
-def _in_windows(first: DataFrame, others: DataFrame, km: float, ms: float) -> DataFrame:
-    """Pairs (order_i, j): an event of ``others`` in the space-time window of an event of ``first`` that is no smaller.
+def _in_windows(others: DataFrame, first: DataFrame, km: float, ms: float, how: str = "inner") -> DataFrame:
+    """Events of ``others`` joined with those events of ``first``, no smaller, in whose space-time window they lie.
 
-    No window of ``first`` is wider than ``km`` or longer than ``ms``. Both sides meet through an equi-join on
-    cubes and time buckets of about these sizes.
+    An inner join adds ``order_i``, by which the event of ``first`` is visited; ``left_semi`` keeps the events that are in a
+    window and ``left_anti`` those in none. No window of ``first`` is wider than ``km`` or longer than ``ms``. Both sides meet
+    on cubes and time buckets of about these sizes.
     """
     side_km, bucket_ms = 2 * km, max(1.0, ms)
     bucket = lambda t: F.floor(t / F.lit(bucket_ms)).cast("bigint")
     cell = grid_cell(F.col("lat"), F.col("lon"), side_km)
-    home = others.select(
-        F.col("id").alias("j"), F.col("m").alias("m_j"), F.col("t").alias("t_j"), F.col("lat").alias("lat_j"), F.col("lon").alias("lon_j"),
-        cell[0].alias("kx"), cell[1].alias("ky"), cell[2].alias("kz"), bucket(F.col("t")).alias("kt"),
-    )
+    home = others.select("*", cell[0].alias("kx"), cell[1].alias("ky"), cell[2].alias("kz"), bucket(F.col("t")).alias("kt"))
     probes = first.select(
         F.struct((-F.col("m")).alias("neg_m"), "t_us", "id").alias("order_i"),
         F.col("m").alias("m_i"), F.col("t").alias("t_i"), F.col("lat").alias("lat_i"), F.col("lon").alias("lon_i"),
     )
-    probes = reached_cells(probes, "lat_i", "lon_i", side_km, F.least(_window_km_col(F.col("m_i")), F.lit(km)), ["kx", "ky", "kz"])
+    probes = reached_cells(probes, "lat_i", "lon_i", side_km, F.least(_window_km_col(F.col("m_i")), F.lit(km)), ["kx_i", "ky_i", "kz_i"])
     last = bucket(F.col("t_i") + F.least(_window_ms_col(F.col("m_i")), F.lit(ms)))
-    probes = probes.select("*", F.explode(F.sequence(bucket(F.col("t_i")), last)).alias("kt"))
-    dt = F.col("t_j") - F.col("t_i")
+    probes = probes.select("*", F.explode(F.sequence(bucket(F.col("t_i")), last)).alias("kt_i"))
+    if how != "inner":
+        probes = probes.drop("order_i")
+    dt = F.col("t") - F.col("t_i")
     within = (
-        (F.col("m_j") <= F.col("m_i"))
+        (F.col("m") <= F.col("m_i"))
         & (dt > 0)
         & (dt <= _window_ms_col(F.col("m_i")))
-        & (great_circle_km(F.col("lat_i"), F.col("lon_i"), F.col("lat_j"), F.col("lon_j")) <= _window_km_col(F.col("m_i")))
+        & (great_circle_km(F.col("lat_i"), F.col("lon_i"), F.col("lat"), F.col("lon")) <= _window_km_col(F.col("m_i")))
     )
+    met = reduce(Column.__and__, [F.col(k) == F.col(f"{k}_i") for k in ("kx", "ky", "kz", "kt")])
     # Never broadcast: the planner takes exploded rows for as few as the events.
-    return probes.hint("merge").join(home, ["kx", "ky", "kz", "kt"]).where(within).select("order_i", "j")
+    return home.join(probes.hint("merge"), met & within, how).drop("kx", "ky", "kz", "kt")
 
 
 def _mainshocks(band: DataFrame, km: float, ms: float) -> DataFrame:
     """The mainshocks among events that no larger mainshock has taken.
 
     An event in no other's window is a mainshock, and what lies in its window is not. Without those, further
-    events are in no window, until no pair is left.
+    events are in no window, until none is left. Pairs are never listed: in a dense zone they are far more than the events.
     """
-    pairs = written(_in_windows(band, band, km, ms).select(F.col("order_i.id").alias("i"), "j"), "declustering")
-    while not pairs.isEmpty():
-        free = pairs.select("i").distinct().join(pairs.select(F.col("j").alias("i")), "i", "left_anti")
-        taken = written(pairs.join(free, "i", "left_semi").select("j").distinct(), "declustering")
-        band = band.join(taken.withColumnRenamed("j", "id"), "id", "left_anti")
-        pairs = written(pairs.join(taken, "j", "left_anti").join(taken.withColumnRenamed("j", "i"), "i", "left_anti"), "declustering")
-    return band
+    found = []
+    while True:
+        covered = written(_in_windows(band, band, km, ms, "left_semi"), "declustering")
+        free = written(band.join(covered.select("id"), "id", "left_anti"), "declustering")
+        found.append(free)
+        if covered.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        band = written(_in_windows(covered, free, km, ms, "left_anti"), "declustering")
 
 
 def aftershock_declustering(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,8 +174,8 @@ def aftershock_declustering(spark: SparkSession, base_dir: str) -> DataFrame:
         km, ms = min(km, 2 * EARTH_RADIUS_KM), min(ms, float(span))
         mainshocks = written(_mainshocks(band, km, ms), "declustering")
         others = left.join(mainshocks.select("id"), "id", "left_anti")
-        first = _in_windows(mainshocks, others, km, ms).groupBy("j").agg(F.min("order_i").alias("first"))
-        aftershocks = written(first.select(F.col("j").alias("id"), F.col("first.id").alias("mainshock_id")), "declustering")
+        first = _in_windows(others, mainshocks, km, ms).groupBy("id").agg(F.min("order_i").alias("first"))
+        aftershocks = written(first.select("id", F.col("first.id").alias("mainshock_id")), "declustering")
         settled += [mainshocks.select("id", F.col("id").alias("mainshock_id"), F.lit(True).alias("is_mainshock")), aftershocks.withColumn("is_mainshock", F.lit(False))]
         if bound is not None:
             left = written(others.join(aftershocks, "id", "left_anti"), "declustering")

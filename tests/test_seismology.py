@@ -164,6 +164,22 @@ def test_dense_aftershocks_are_not_compared_with_each_other(spark, scratch, monk
     assert got == brute_declustering(load_points(spark, base)) and sum(pairs) < 1000
 
 
+def test_a_dense_swarm_without_a_large_event_lists_no_pairs(spark, scratch, monkeypatch):
+    rows = [event(f"s{n:03}", 2.0 + n * 7 % 30 / 100, minutes=n / 100, lat=n % 10 / 1000) for n in range(300)]
+    rows += [event(f"far{n}", 2.0, minutes=n, lat=40.0 + n) for n in range(5)]
+    base = write_tables(spark, scratch, quake_events=rows)
+    stored, written = [], S.written
+
+    def counting(df, job):
+        kept = written(df, job)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(S, "written", counting)
+    got = {r["id"]: (r["mainshock_id"], r["is_mainshock"]) for r in S.aftershock_declustering(spark, base).collect()}
+    assert got == brute_declustering(load_points(spark, base)) and max(stored) <= len(rows)
+
+
 def test_close_pairs_are_found_without_broadcasting_cells(spark):
     rows = [("a", 0.0, 179.9, T0), ("b", 0.0, -179.9, T0 + timedelta(seconds=16)), ("c", 0.0, -179.9, T0 - timedelta(seconds=17))]
     points = spark.createDataFrame(rows, "id string, lat double, lon double, t timestamp")
