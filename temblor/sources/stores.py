@@ -31,6 +31,8 @@ from .storage import folder_names, path_exists, read_parquet, read_parquet_or_em
 
 BATCH = "batch"
 SEED = "seed"
+#: Most rows that one task writes where their number is known. Sorting and encoding them takes far longer than their size suggests.
+WRITE_ROWS = 100_000
 
 
 def _stored(schema: StructType, date_col: str | None) -> StructType:
@@ -112,18 +114,22 @@ class Store:
         day = F.to_date(F.col(self.date_of))
         return F.trunc(day, "month") if self.monthly else day
 
-    def write_slice(self, rows: DataFrame, tag: str) -> int:
-        """Replace slice ``tag`` with ``rows``; returns the number of rows written."""
+    def write_slice(self, rows: DataFrame, tag: str, n_rows: int | None = None) -> int:
+        """Replace slice ``tag`` with ``rows``; returns the number of rows written.
+
+        With their number given as ``n_rows``, rows of a dated store are dealt to tasks by time, so
+        that many rows of one month don't wait for one task. It reads ``rows`` twice: keep them.
+        """
         cols = [F.col(c) for c in self.schema.fieldNames() if c != self.date_col]
         target = os.path.join(self.path, f"{BATCH}={tag}")
         if not self.date_col:
             return write_counted(rows.select(*cols), target, "overwrite")
-        laid_out = (
-            rows.select(*cols, self.partition_value().alias(self.date_col))
-            .hint("rebalance", self.date_col)
-            .sortWithinPartitions(self.date_col, self.date_of)
-        )
-        return write_counted(laid_out, target, "overwrite", [self.date_col])
+        dated = rows.select(*cols, self.partition_value().alias(self.date_col))
+        if n_rows is None or n_rows <= WRITE_ROWS:
+            dealt = dated.hint("rebalance", self.date_col)
+        else:  # the hash parts rows of the same time
+            dealt = dated.repartitionByRange(-(-n_rows // WRITE_ROWS), self.date_of, F.xxhash64(*cols))
+        return write_counted(dealt.sortWithinPartitions(self.date_col, self.date_of), target, "overwrite", [self.date_col])
 
 
 @dataclass(frozen=True)

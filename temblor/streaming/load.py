@@ -49,7 +49,7 @@ def consume_log(
         tag = batch_tag(stream, batch_id)
         judged = msg.judge_messages(batch).persist()
         try:
-            saved = stores.lake.write_slice(msg.lake_rows(judged), tag)
+            saved = stores.lake.write_slice(msg.lake_rows(judged), tag, msg.accepted(judged).count())
             rejected = stores.quarantine.write_slice(msg.quarantine_rows(judged), tag)
             if hook:
                 hook(batch_id, "lake")

@@ -11,6 +11,7 @@ from temblor.operators.listings import strongest, summary
 from temblor.plans import feed, lake, load, log, scheduled, serving
 from temblor.schemas import EVENTS, MESSAGES, STAGING
 from temblor.sources import merging
+from temblor.sources import stores as sources_stores
 from temblor.sources.stores import Stores, setup
 from temblor.streaming import jobs as streams
 from temblor.streaming import jobs
@@ -31,6 +32,18 @@ def staged(spark, *ids):
     return spark.createDataFrame([(i, 5.0, "Testland", T0, 0.0, 0.0, 0.0) for i in ids], STAGING)
 
 
+def test_a_batch_of_one_month_is_written_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sources_stores, "WRITE_ROWS", 20)
+    spark.createDataFrame([message(n, 1000 + n) for n in range(100)], MESSAGES).write.parquet(f"{scratch}/log")
+    stores = Stores(f"{scratch}/stores")
+    setup(spark, stores)
+    assert consume_log(spark, f"{scratch}/log", stores, "s")["saved"] == 100
+    lake = spark.read.parquet(stores.lake.path)
+    assert lake.select("id").distinct().count() == lake.count() == 100
+    files = lake.groupBy("_metadata.file_path").count().collect()
+    assert len(files) > 2 and max(r["count"] for r in files) < 60
+
+
 def test_one_large_file_drains_in_bounded_batches(spark, scratch):
     rows = spark.createDataFrame([message(n, 1000 + n) for n in range(100)], MESSAGES)
     rows.coalesce(1).sortWithinPartitions("arrival_ms").write.parquet(f"{scratch}/log")
