@@ -126,3 +126,17 @@ def test_accepted_plus_rejected_is_everything(spark, sf001):
         F.count(F.when(F.col("reject_reason").isNotNull(), 1)).alias("bad"),
     ).first()
     assert counts["ok"] + counts["bad"] == counts["all"] and counts["bad"] > 0
+
+
+def test_a_message_is_parsed_once(spark):
+    plan = judge_messages(spark.createDataFrame([], MESSAGES))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+    # Each field once, and the two elements of the parsed text.
+    assert plan.count("try_variant_get") == 9
+
+
+@pytest.mark.parametrize("text, expected", [("17", "17"), ("1.50", "1.50"), ("-0", "-0"), ("1e5", "1e5"), ('"17"', "17"), ('"a\\"id\\": 3,"', 'a"id": 3,')])
+def test_ids_keep_their_digits(spark, text, expected):
+    value = message(id="?").decode().replace('"?"', text).encode()
+    (row,) = judged(spark, [value])
+    assert (row["reject_reason"], row["id"]) == (None, expected)
