@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import messages as msg
 from ..operators.serving import stage
 from ..sources.merging import insert_new
+from ..sources.storage import written
 from ..sources.stores import Stores
 from .slices import SLICE_ROWS, drain_log
 
@@ -69,9 +70,17 @@ def consume_log(
     return total
 
 
+def waiting_rows(spark: SparkSession, stores: Stores) -> DataFrame:
+    """Lake rows of the ids that the events table lacks. They are found by their ids alone, so that
+    staging them sorts no rows of events stored long ago."""
+    lake, known = stores.lake.read(spark), stores.events.read(spark).select("id")
+    ids = lake.select("id").distinct().join(known, "id", "left_anti")
+    return lake.join(written(ids, "waiting_ids"), "id", "left_semi")
+
+
 def merge_waiting(spark: SparkSession, stores: Stores) -> int:
     """Merge ids already waiting in the lake (before a stream starts) into the events
     table. Each run adds a slice of its own with ids that no other slice has, so a rerun
     changes no row."""
     run_time = F.lit(datetime.now(timezone.utc)).cast("timestamp")
-    return insert_new(spark, stores, stage(stores.lake.read(spark)), run_time, f"waiting-{uuid.uuid4().hex[:8]}")
+    return insert_new(spark, stores, stage(waiting_rows(spark, stores)), run_time, f"waiting-{uuid.uuid4().hex[:8]}")

@@ -11,9 +11,9 @@ from temblor.plans import load
 from temblor.schemas import EVENT_COLUMNS, EVENTS, MESSAGES
 from temblor.sources.stores import Stores, setup
 from temblor.streaming import jobs as streams
-from temblor.streaming.load import consume_log
+from temblor.streaming.load import consume_log, merge_waiting, waiting_rows
 
-from .tables import T0, write_tables
+from .tables import T0, event, write_tables
 
 DAY_MS = 86_400_000
 T0_MS = int(T0.timestamp() * 1000)
@@ -159,3 +159,16 @@ def test_staging_is_empty_after_merge_and_keeps_schema(spark, scratch, sf001):
 
     out = load.staging_truncate(spark, sf001, as_of=T0, stores_root=f"{scratch}/s")
     assert out.count() == 0 and out.schema == STAGING
+
+
+def test_only_rows_of_waiting_events_are_staged(spark, scratch):
+    def delivery(id_, magnitude, arrival):
+        return (id_, magnitude, None, T0_MS, 1.0, 2.0, 3.0, T0, arrival)
+
+    lake = [delivery("a", 1.0, 5), delivery("b", 2.0, 7), delivery("b", 2.5, 6), delivery("b", 2.5, 6), delivery("x" * 51, 3.0, 1)]
+    base = write_tables(spark, f"{scratch}/in", quake_lake=lake, quake_events=[event("a", 9.0)])
+    stores = load.deployment(spark, base, f"{scratch}/stores", "waiting")
+    setup(spark, stores)
+    assert sorted(r["id"] for r in waiting_rows(spark, stores).collect()) == ["b"] * 3 + ["x" * 51]
+    assert merge_waiting(spark, stores) == 1
+    assert table(stores, spark) == {"a": 9.0, "b": 2.5}
