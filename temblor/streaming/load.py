@@ -3,6 +3,7 @@ merge its new ids into the events table (the incremental load)."""
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import messages as msg
 from ..operators.serving import stage
 from ..sources.merging import insert_new
-from ..sources.storage import written
+from ..sources.storage import folder_names, written
 from ..sources.stores import Stores
 from .slices import SLICE_ROWS, drain_log
 
@@ -40,32 +41,43 @@ def consume_log(
 
     Per batch: accepted rows go to the lake and rejects to quarantine; with ``merge``,
     ids the events table lacks are inserted (stamped with the batch's run time) and an
-    empty batch skips the merge. ``hook(batch_id, step)`` is called after the lake write
-    ("lake") and after the merge ("merged"). Each batch's counts are kept in the stores'
-    ``counts`` under its tag.
+    empty batch skips the merge. A batch that was stopped after both writes goes on from
+    what it wrote: its messages aren't read and judged again. ``hook(batch_id, step)`` is
+    called after the lake write ("lake") and after the merge ("merged"). Each batch's counts
+    are kept in the stores' ``counts`` under its tag.
     """
     total = dict.fromkeys(("pulled", "saved", "rejected") + (("inserted",) if merge else ()), 0)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(stream, batch_id)
+    # The checkpoint fixes the rows of every batch that it has begun, so these have the same slices in a restart.
+    begun = set(folder_names(spark, os.path.join(stores.checkpoint(stream), "offsets")))
+
+    def judge(batch: DataFrame, tag: str) -> tuple[int, int]:
         judged = msg.judge_messages(batch).persist()
         try:
             saved = stores.lake.write_slice(msg.lake_rows(judged), tag, msg.accepted(judged).count())
-            rejected = stores.quarantine.write_slice(msg.quarantine_rows(judged), tag)
-            if hook:
-                hook(batch_id, "lake")
-            inserted = 0
-            if merge and saved:
-                run_time = F.lit(datetime.now(timezone.utc)).cast("timestamp")
-                inserted = insert_new(spark, stores, stage(stores.lake.read_slice(spark, tag)), run_time, tag)
-                if hook:
-                    hook(batch_id, "merged")
-            counts = {"pulled": saved + rejected, "saved": saved, "rejected": rejected} | ({"inserted": inserted} if merge else {})
-            stores.record(spark, tag, datetime.now(timezone.utc), counts)
-            total.update({name: total[name] + n for name, n in counts.items()})
+            return saved, stores.quarantine.write_slice(msg.quarantine_rows(judged), tag)
         finally:
             judged.unpersist()
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tag = batch_tag(stream, batch_id)
+        stopped = str(batch_id) in begun and not stores.counts.is_complete(spark, tag)
+        if stopped and stores.lake.is_complete(spark, tag) and stores.quarantine.is_complete(spark, tag):
+            saved, rejected = (store.read_slice(spark, tag).count() for store in (stores.lake, stores.quarantine))
+        else:
+            saved, rejected = judge(batch, tag)
+        if hook:
+            hook(batch_id, "lake")
+        inserted = 0
+        if merge and saved:
+            run_time = F.lit(datetime.now(timezone.utc)).cast("timestamp")
+            inserted = insert_new(spark, stores, stage(stores.lake.read_slice(spark, tag)), run_time, tag)
+            if hook:
+                hook(batch_id, "merged")
+        counts = {"pulled": saved + rejected, "saved": saved, "rejected": rejected} | ({"inserted": inserted} if merge else {})
+        stores.record(spark, tag, datetime.now(timezone.utc), counts)
+        total.update({name: total[name] + n for name, n in counts.items()})
+
     drain_log(spark, log_path, handle, stores.checkpoint(stream), stream, max_files, slice_rows)
     return total
 

@@ -4,8 +4,10 @@ import json
 import os
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
+from temblor.operators import messages as msg
 from temblor.operators.serving import new_events, stage
 from temblor.plans import load
 from temblor.schemas import EVENT_COLUMNS, EVENTS, MESSAGES
@@ -80,6 +82,41 @@ def test_restart_after_lake_write_loses_nothing(spark, scratch):
     assert stores.lake.read(spark).count() == 6
 
 
+@pytest.mark.parametrize("stopped_at, judged", [("hook", [0, 1, 2]), ("quarantine", [0, 1, 1, 2])])
+def test_a_restart_judges_again_only_what_it_must(spark, scratch, monkeypatch, stopped_at, judged):
+    log = f"{scratch}/log"
+    broken = (7, None, 2002, b"{broken")  # made up, like all messages here
+    write_log_batches(spark, log, [BATCHES[0], [*BATCHES[1], broken], BATCHES[2]])
+    stores = Stores(f"{scratch}/stores")
+    setup(spark, stores)
+    calls, stops = [], ["once"]
+    judge, quarantine_rows = msg.judge_messages, msg.quarantine_rows
+
+    def counted(batch):
+        calls.append(batch.agg(F.min("arrival_ms")).first()[0] // 1000 - 1)
+        return judge(batch)
+
+    def stop(number, *_):
+        if number == 1 and stops:
+            stops.pop()
+            raise RuntimeError("made-up crash")
+
+    def quarantined(rows):
+        if stopped_at == "quarantine":
+            stop(calls[-1])
+        return quarantine_rows(rows)
+
+    monkeypatch.setattr(msg, "judge_messages", counted)
+    monkeypatch.setattr(msg, "quarantine_rows", quarantined)
+    with pytest.raises(Exception, match="made-up crash"):
+        consume_log(spark, log, stores, "s", max_files=1, merge=True, hook=stop if stopped_at == "hook" else None)
+    total = consume_log(spark, log, stores, "s", max_files=1, merge=True)
+    assert calls == judged
+    assert total == {"pulled": 4, "saved": 3, "rejected": 1, "inserted": 2}
+    assert table(stores, spark) == {"a": 1.0, "b": 4.0, "c": 2.0, "d": 5.0}
+    assert stores.lake.read(spark).count() == 6 and stores.quarantine.read(spark).count() == 1
+
+
 def test_batch_size_does_not_change_the_table(spark, scratch):
     log = f"{scratch}/log"
     write_log_batches(spark, log, BATCHES)
