daily_load_runs: read the given lake once and each message once

Symptom: every daily run read the whole lake and its part of the log three times, and looked up all staged ids in the events table again.
Evidence: nine runs over 40,986 messages and 86,524 lake rows read 2.66 million rows; looking up staged ids took 21 of 53 task CPU seconds and rebuilding staging 8.
Fix: the earliest deliveries of the given lake are found once for all runs, a run's messages are read and judged once and also give its place in the log, and after the first run only ids that came with new messages are looked up. Staging is still built whole in each run.
Effect: at 1 GB of input CPU 1252 -> 1126 s, shuffle 3.47 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 8.67 -> 7.39 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 210 MB; at 6 GB of input CPU 4175 -> 2893 s, shuffle 20.80 -> 20.32 GB, spill 0.00 -> 0.00 GB, read 52.02 -> 42.52 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1141 -> 1204 s, shuffle 3.44 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 8.64 -> 7.36 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 168 -> 210 MB.

@@ -29,15 +29,20 @@ def within_limits(rows: DataFrame) -> DataFrame:
     return rows.where(limit_violation(F.col("id"), F.col("place")).isNull())
 
 
-def stage(lake_rows: DataFrame) -> DataFrame:
-    """One staging row per event id from lake rows.
+def earliest_deliveries(lake_rows: DataFrame) -> DataFrame:
+    """One lake row per event id.
 
     Over-long rows are dropped first (they would fail the table write), then the
     earliest delivery of each id survives: a null arrival_ms first (older rows), then
     the values ascending, nulls last. Ids match exactly; the text None is an ordinary id.
+    Together with later lake rows, the result stages as all rows would.
     """
-    survivors = first_per_key(within_limits(lake_rows), ["id"], earliest_delivery_order())
-    return survivors.select(*STAGING_COLUMNS)
+    return first_per_key(within_limits(lake_rows), ["id"], earliest_delivery_order())
+
+
+def stage(lake_rows: DataFrame) -> DataFrame:
+    """One staging row per event id from lake rows: its earliest delivery that fits the table."""
+    return earliest_deliveries(lake_rows).select(*STAGING_COLUMNS)
 
 
 def absent_from(batch: DataFrame, ids: DataFrame, batch_limit: int | None = None, key: str = "id") -> DataFrame:

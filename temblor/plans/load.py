@@ -43,11 +43,17 @@ def events_table_setup(spark: SparkSession, base_dir: str, stores_root: str | No
     return stores.events.read(spark)
 
 
-def merge_staging(spark: SparkSession, stores: Stores, as_of, tag: str) -> int:
+def merge_staging(spark: SparkSession, stores: Stores, as_of, tag: str, among: DataFrame | None = None) -> int:
     """Insert staged rows whose id the events table lacks (created_at = ``as_of``) as
     slice ``tag``, then empty staging. Never updates a row; rerunning the same tag
-    replaces its own slice, so nothing is inserted twice. Returns the inserted count."""
-    inserted = insert_new(spark, stores, read_staging(spark, stores.staging), as_of, tag)
+    replaces its own slice, so nothing is inserted twice. Returns the inserted count.
+
+    ``among`` (a column id) names all ids that can be new, where the caller knows that the
+    table holds the others: then only those are looked up."""
+    staged = read_staging(spark, stores.staging)
+    if among is not None:
+        staged = staged.join(among, "id", "left_semi")
+    inserted = insert_new(spark, stores, staged, as_of, tag)
     truncate_staging(spark, stores.staging)
     return inserted
 

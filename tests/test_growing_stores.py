@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from temblor.operators.listings import strongest, summary
+from temblor.operators.serving import stage
 from temblor.plans import feed, lake, load, log, scheduled, serving
 from temblor.schemas import EVENTS, MESSAGES, STAGING
 from temblor.sources import merging
@@ -151,6 +152,37 @@ def test_daily_runs_end_like_one_load(spark, scratch):
     assert {(r.pulled, r.inserted) for r in again} == {(0, 0)}
 
 
+def test_daily_runs_read_the_given_lake_once(spark, scratch, monkeypatch):
+    day = 86_400_000
+
+    def stored(id_, arrival_ms, magnitude=1.0):
+        return (id_, magnitude, "p", 1, 0.0, 0.0, 0.0, T0, arrival_ms)
+
+    # Repeated and null ids, ids too long for the table, and rows without an arrival time.
+    given = [stored("e1", 9 * day), stored("e1", None, 7.0), stored("e1", None, 8.0), stored("w", 3), stored("w", 3), stored(None, 1), stored("x" * 51, 1), stored("late", 9 * day)]
+    rows = [message(1, 5), message(2, day, "late"), message(3, day, "late"), message(4, day), message(5, 2 * day, "new"), (None, T0, 2 * day, b"{broken")]
+    base = write_tables(spark, f"{scratch}/tables", feed_messages=rows, quake_lake=given, quake_events=[event("e3", 4.0)])
+    staged, merged = [], []
+
+    def staging(frame, path):
+        staged.append((frame.inputFiles(), {r.id: r.magnitude for r in frame.collect()}))
+        return replace_staging(frame, path)
+
+    def merging(spark, stores, as_of, tag, among=None):
+        merged.append(None if among is None else {r.id for r in among.collect()})
+        return merge_staging(spark, stores, as_of, tag, among)
+
+    replace_staging, merge_staging = scheduled.replace_staging, scheduled.merge_staging
+    monkeypatch.setattr(scheduled, "replace_staging", staging)
+    monkeypatch.setattr(scheduled, "merge_staging", merging)
+    runs = scheduled.daily_load_runs(spark, base, stores_root=f"{scratch}/daily").orderBy("run_at").collect()
+    assert len(staged) == 3 and not any("quake_lake.parquet" in f for files, _ in staged for f in files)
+    assert merged == [None, {"late", "e4"}, {"new"}]
+    lake = Stores(f"{scratch}/daily", lake_base=f"{base}/quake_lake.parquet").lake.read(spark)
+    assert staged[-1][1] == {r.id: r.magnitude for r in stage(lake).collect()} and staged[-1][1]["e1"] == 7.0
+    assert [(r.pulled, r.staged, r.inserted) for r in runs] == [(1, 3, 3), (3, 4, 1), (2, 5, 1)]
+
+
 def test_every_job_keeps_its_counts(spark, scratch):
     fetch = json.dumps({"features": []})
     base = write_tables(
