op9_pseudonyms: work out the new digits of a number once

Symptom: replacing card numbers took most of the CPU time of hiding personal data.
Evidence: on 3,000 documents the whole step took 24 CPU seconds, and 2.4 without making pseudonyms; a card's new digits were worked out again for each character put into the text and for each step of the check digit.
Fix: the new digits, and a card's digits before its check digit, are worked out once for a value and then used by these loops. The method and its results stay the same.
Effect: at 0.6 GB of input CPU 949 -> 340 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 74 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7915 -> 1801 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 6.05 GB, longest task 190 -> 50 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 770 -> 239 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 68 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -58,6 +58,11 @@ CARDS = tuple(
 )
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often ``use`` mentions it, also for each step of a loop."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _number(key: str, kind: str, parts: Column) -> Column:
     """60 bits that depend on the key and on ``parts`` alone."""
     return F.conv(F.substring(F.sha2(F.concat(F.lit(f"{key}\n{kind}\n"), parts), 256), 1, 15), 16, 10).cast("long")
@@ -99,18 +104,18 @@ def _refilled(value: Column, digits: Column) -> Column:
     """``value`` with its digits replaced in turn by ``digits``; other characters stay."""
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("used"))
 
-    def put(s: Column, c: Column) -> Column:
+    def put(s: Column, c: Column, digits: Column) -> Column:
         is_digit = c.rlike("^[0-9]$")
         new = F.when(is_digit, digits.substr(s["used"] + 1, F.lit(1))).otherwise(c)
         return F.struct(F.concat(s["out"], new).alias("out"), (s["used"] + is_digit.cast("int")).alias("used"))
 
-    return F.aggregate(F.split(value, ""), start, put, lambda s: s["out"])
+    return _once(digits, lambda known: F.aggregate(F.split(value, ""), start, lambda s, c: put(s, c, known), lambda s: s["out"]))
 
 
 def _card(key: str, value: Column, digits: Column) -> Column:
     payload = _digits(key, "card", digits.substr(F.lit(1), F.length(digits) - 1))
-    check = F.pmod(-_luhn_sum(payload, 1), F.lit(10)).cast("string")
-    return _refilled(value, F.concat(payload, check))
+    checked = _once(payload, lambda known: F.concat(known, F.pmod(-_luhn_sum(known, 1), F.lit(10)).cast("string")))
+    return _refilled(value, checked)
 
 
 def _cards(text: Column) -> Column:

@@ -119,6 +119,15 @@ def test_shards_are_even_and_places_have_no_gaps(spark, scratch):
     assert shards.sharded(_empty(spark), scratch + "/empty", 5).count() == 0
 
 
+def test_new_digits_are_worked_out_once_for_a_value(spark):
+    # Made-up digits that differ each time they are worked out.
+    same = F.repeat(F.floor(F.rand(1) * 10).cast("string"), 12)
+    rows = spark.range(20).select(pseudonyms._refilled(F.lit("(12) 3456-7890 12"), same).alias("new")).collect()
+    assert all(len(set(re.sub("[^0-9]", "", r.new))) == 1 and re.sub("[0-9]", "0", r.new) == "(00) 0000-0000 00" for r in rows)
+    odd = spark.createDataFrame([(None, "12"), ("", "12"), ("a-1", None), ("a", None)], "v string, d string")
+    assert [r[0] for r in odd.select(pseudonyms._refilled(F.col("v"), F.col("d"))).collect()] == [None, "", None, "a"]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     texts = ["card 4111 1111 1111 1111.", "again 4111 1111 1111 1111", "no card 4111 1111 1111 1112", "born 1984-02-29", "on 1984-02-30", "at 10.0.0.1.",
              "call +1 (386) 555-3733", "a.b@c.example.com", "password=hunter2hunter2", "plain 12 text 3.5", None, ""]
